@@ -53,6 +53,15 @@ def identifier(value: Column) -> Column:
     )
 
 
+def json_array_size(text: Column) -> Column:
+    """Number of elements of a JSON array document, without building it.
+
+    NULL when the text is not valid JSON, is not an array, or carries anything
+    but whitespace after the closing bracket.
+    """
+    return F.when(text.rlike(r"\]\s*$"), F.json_array_length(text))
+
+
 def json_array(text: Column) -> Column:
     """The elements of a JSON array document, as variants.
 

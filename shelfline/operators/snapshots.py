@@ -66,9 +66,14 @@ class SnapshotStore:
     # many days
 
     def write_days(self, df: DataFrame, layer: str, table: str, fmt: str = "parquet") -> None:
-        """Replace the days present in ``df`` (column ``run_date``), keep all others."""
+        """Replace the days present in ``df`` (column ``run_date``), keep all others.
+
+        Rows are clustered by day first, so each day is written by one task as
+        one file instead of one small file per task and day.
+        """
         (
-            df.write.mode("overwrite")
+            df.repartition("run_date")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_date")
             .format(fmt)

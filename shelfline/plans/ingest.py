@@ -180,7 +180,10 @@ def feed_days_to_silver(
     The gate runs per day: a day that fails is not written, the others are.
     Returns ``run_date, silver_rows`` for the days written and raises nothing.
     """
-    records = feed.parse_records(read_bronze_feed(store, start, end), date_column="run_date").distinct()
+    # Clustering by day satisfies the distinct's distribution, so the whole
+    # job shuffles once and every day ends up in a single task.
+    parsed = feed.parse_records(read_bronze_feed(store, start, end), date_column="run_date")
+    records = parsed.repartition("run_date").distinct()
     records = records.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if rules:

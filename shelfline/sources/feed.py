@@ -20,10 +20,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.functions.json_values import identifier, json_array, json_type
+from shelfline.functions.json_values import identifier, json_array, json_array_size, json_type
 
 # Declared record schema; the product id is typed from the JSON value itself.
 RECORD_TYPE = (
@@ -45,23 +45,29 @@ LANDED, EMPTY, BAD_BODY, HTTP_ERROR, NO_REPLY = "landed", "empty", "bad_body", "
 
 
 def classify(replies: DataFrame) -> DataFrame:
-    """Replies with ``elements`` (the parsed array or NULL) and ``kind``.
+    """Replies with ``records`` (element count of the body, or NULL) and ``kind``.
 
     ``kind`` is ``landed`` for a landable reply, ``empty`` for a 200 with an
     empty array, ``bad_body`` for a 200 whose body is not a JSON array, and
-    ``http_error`` for any other status.
+    ``http_error`` for any other status. Classifying only counts elements; the
+    body is parsed into records later, and only for landed replies.
     """
-    elements = json_array(F.col("body"))
     ok = F.col("http_status") == 200
-    return replies.withColumn("elements", elements).withColumn(
+    return replies.withColumn("records", json_array_size(F.col("body")).cast("bigint")).withColumn(
         "kind",
         F.when(~ok, F.lit(HTTP_ERROR))
-        .when(F.col("elements").isNull(), F.lit(BAD_BODY))
-        .when(F.size("elements") == 0, F.lit(EMPTY))
+        .when(F.col("records").isNull(), F.lit(BAD_BODY))
+        .when(F.col("records") == 0, F.lit(EMPTY))
         .otherwise(F.lit(LANDED)),
     )
 
 
+def _latest(value: Column) -> Column:
+    """``value`` of the latest landable reply of the group (NULL if it has none)."""
+    order = F.when(F.col("kind") == LANDED, F.struct("fetched_at", "reply_id"))
+    return F.max_by(value, order)
+
+
 def landed_replies(replies: DataFrame) -> DataFrame:
     """One row per date with a landable reply: its latest landable reply.
 
@@ -69,14 +75,11 @@ def landed_replies(replies: DataFrame) -> DataFrame:
     ``records`` counts the body's elements, repeats included.
     """
     landable = classify(replies).filter(F.col("kind") == LANDED)
-    latest = F.max_by(
-        F.struct("reply_id", "fetched_at", "body", F.size("elements").alias("records")),
-        F.struct("fetched_at", "reply_id"),
-    )
+    latest = _latest(F.struct("reply_id", "fetched_at", "body", "records"))
     return (
         landable.groupBy("request_date")
         .agg(latest.alias("r"))
-        .select("request_date", "r.reply_id", "r.fetched_at", "r.body", F.col("r.records").cast("bigint").alias("records"))
+        .select("request_date", "r.reply_id", "r.fetched_at", "r.body", "r.records")
     )
 
 
@@ -91,20 +94,21 @@ def date_range(spark: SparkSession, start: str, end: str) -> DataFrame:
 
 
 def outcomes(replies: DataFrame, start: str, end: str) -> DataFrame:
-    """Outcome of every requested day in ``[start, end]``.
+    """Outcome of every requested day in ``[start, end]``, from one pass over the replies.
 
     Columns: ``request_date`` (ISO string), ``outcome``, ``reply_id`` and
     ``records`` of the landed reply (NULL when the day is not landed).
     """
     spark = replies.sparkSession
-    classified = classify(replies)
     rank = (
         F.when(F.col("kind") == LANDED, 4)
         .when(F.col("kind") == EMPTY, 3)
         .when(F.col("kind") == BAD_BODY, 2)
         .otherwise(1)
     )
-    best = classified.groupBy("request_date").agg(F.max(rank).alias("rank"))
+    per_day = classify(replies).groupBy("request_date").agg(
+        F.max(rank).alias("rank"), _latest(F.struct("reply_id", "records")).alias("landed")
+    )
     days = date_range(spark, start, end).select(F.date_format("day", "yyyy-MM-dd").alias("request_date"))
     outcome = (
         F.when(F.col("rank") == 4, F.lit(LANDED))
@@ -113,11 +117,8 @@ def outcomes(replies: DataFrame, start: str, end: str) -> DataFrame:
         .when(F.col("rank") == 1, F.lit(HTTP_ERROR))
         .otherwise(F.lit(NO_REPLY))
     )
-    landed = landed_replies(replies).select("request_date", "reply_id", "records")
-    return (
-        days.join(best, "request_date", "left")
-        .join(landed, "request_date", "left")
-        .select("request_date", outcome.alias("outcome"), "reply_id", "records")
+    return days.join(per_day, "request_date", "left").select(
+        "request_date", outcome.alias("outcome"), "landed.reply_id", "landed.records"
     )
 
 

@@ -30,13 +30,14 @@ from shelfline.sources import feed
 def latest_landable(replies: DataFrame) -> DataFrame:
     """Per request date, the latest landable reply: ``request_date, fetched_at, reply_id, body``."""
     landable = feed.classify(replies).filter(F.col("kind") == feed.LANDED)
+    # Structs compare field by field: the latest fetch wins, then the larger id.
     latest = F.max(F.struct("fetched_at", "reply_id", "body")).alias("latest")
     return landable.groupBy("request_date").agg(latest).select("request_date", "latest.*")
 
 
 def _replace_days(store: SnapshotStore):
     def write(batch: DataFrame, batch_id: int) -> None:
-        records = feed.parse_records(batch).distinct()
+        records = feed.parse_records(batch).repartition("run_date").distinct()
         store.write_days(records, SILVER, FEED_TABLE)
 
     return write
