@@ -9,6 +9,8 @@ tables the warehouse expects.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,14 +64,30 @@ RETAIL_SCHEMAS: dict[str, str] = {
 
 
 class SourceTables:
-    """Reads source tables from a folder holding ``<name>.parquet`` exports."""
-
-    def __init__(self, spark: SparkSession, source_dir: str):
+    """The source tables of both databases, by source name.
+
+    By default tables are read from a folder holding ``<name>.parquet``
+    exports. ``reader`` replaces that with any function from a table name to a
+    DataFrame, for example :meth:`shelfline.sources.jdbc.JdbcTables.read` to
+    copy the tables straight from the database.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_dir: str | None = None,
+        reader: Callable[[str], DataFrame] | None = None,
+    ):
+        if source_dir is None and reader is None:
+            raise ValueError("give a source folder or a table reader")
         self.spark = spark
-        self.source_dir = source_dir.rstrip("/")
+        self.source_dir = source_dir.rstrip("/") if source_dir else None
+        self._reader = reader
 
     def raw(self, name: str) -> DataFrame:
-        """A source table exactly as exported."""
+        """A source table exactly as the source holds it."""
+        if self._reader is not None:
+            return self._reader(name)
         return self.spark.read.parquet(f"{self.source_dir}/{name}.parquet")
 
     def code_table(self, name: str) -> DataFrame:
