@@ -54,7 +54,8 @@ def run_day(
     hook("gold")
     silver = ingest.read_silver_tables(store, run_date)
     feed_day = ingest.read_silver_feed(store, run_date, run_date)
-    gold = wh.refresh(wh.build_gold(silver, feed_day), warehouse)
+    staging = f"{store.root}/gold_staging/run_date={run_date}"
+    gold = wh.refresh(wh.build_gold(silver, feed_day), warehouse, staging)
 
     rows = (
         [("bronze", r["table_name"], r["rows_landed"]) for r in bronze_tables.collect()]

@@ -206,11 +206,13 @@ RENTAL_LINKS = (
 def link_orphans(name: str, left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame:
     """``link, null_keys, unmatched`` for one join: left rows it loses, by cause.
 
-    Left rows are first counted per key, so the anti-join sees one row per
-    distinct key however often a key repeats.
+    Left rows are first counted per key and right keys deduplicated, both by
+    partial aggregation before any shuffle, so the anti-join sees each key at
+    most once per side however often it repeats.
     """
     per_key = left.groupBy(F.col(left_key).alias("k")).agg(F.count(F.lit(1)).alias("n"))
-    lost = per_key.join(right.select(F.col(right_key).alias("k")), "k", "left_anti")
+    right_keys = right.select(F.col(right_key).alias("k")).distinct()
+    lost = per_key.join(right_keys, "k", "left_anti")
     return lost.agg(
         F.lit(name).alias("link"),
         F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_keys"),

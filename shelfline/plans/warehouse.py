@@ -10,8 +10,8 @@ broadcast hash joins without a shuffle of the base table; if a code table
 ever outgrows the broadcast threshold, the planner falls back to a
 sort-merge join on its own. No broadcast is forced.
 
-A refresh computes and checkpoints all five tables before it replaces the
-first one, then replaces them in a fixed order. A failure while publishing
+A refresh computes and stages all five tables before it replaces the first
+one, then replaces them in a fixed order. A failure while publishing
 leaves a mix of old and new tables; rerunning the refresh repairs it.
 """
 
@@ -20,10 +20,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.session import checkpoint_root, work_area
+from shelfline.session import work_area
 from shelfline.sources.feed import feed_records
 from shelfline.sources.tables import SourceTables
 
@@ -154,20 +154,27 @@ class JdbcWarehouse(Warehouse):
         return spark.read.jdbc(self.url, name, properties=dict(self.properties))
 
 
-def refresh(tables: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
+def refresh(tables: Mapping[str, DataFrame], warehouse: Warehouse, staging: str) -> DataFrame:
     """Publish the five gold tables and report ``table_name, rows_written``.
 
-    Every table is computed and checkpointed into the shared checkpoint folder
-    first, so a failure while computing changes nothing in the warehouse and
-    the writes that follow read stable, already computed data.
+    Every table is first computed once and written as Parquet under
+    ``staging`` (a folder in the shared lake), its rows counted during that
+    write. Only when all five are staged are the warehouse tables replaced,
+    in order, from the staged files: a failure while computing changes
+    nothing in the warehouse, and the replacing writes read stable data
+    without recomputing any lineage.
     """
     spark = next(iter(tables.values())).sparkSession
-    checkpoint_root(spark)
-    ready = {name: published(name, tables[name]).checkpoint(eager=True) for name in GOLD_TABLES}
     counts = []
     for name in GOLD_TABLES:
-        warehouse.replace(name, ready[name])
-        counts.append((name, ready[name].count()))
+        obs = Observation()
+        published(name, tables[name]).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(
+            "overwrite"
+        ).parquet(f"{staging}/{name}")
+        counts.append((name, int(obs.get["rows"])))
+    for name in GOLD_TABLES:
+        staged = spark.read.parquet(f"{staging}/{name}")
+        warehouse.replace(name, published(name, staged))
     return spark.createDataFrame(counts, "table_name STRING, rows_written BIGINT")
 
 
@@ -233,7 +240,7 @@ def run_warehouse_refresh(spark: SparkSession, source_dir: str, root: str | None
     src = SourceTables(spark, source_dir)
     root = root or work_area(spark, "warehouse")
     silver, feed_day = daily_silver_state(spark, src, f"{root}/lake")
-    return refresh(build_gold(silver, feed_day), ParquetWarehouse(f"{root}/gold"))
+    return refresh(build_gold(silver, feed_day), ParquetWarehouse(f"{root}/gold"), f"{root}/lake/gold_staging")
 
 
 # --- reference SQL ---------------------------------------------------------------
