@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -92,8 +93,14 @@ class SnapshotStore:
 
         ``schema`` must include ``run_date DATE``; the window filter on it is a
         partition filter, so days outside the window are never listed or read.
+        A table with no snapshot yet reads as empty.
         """
-        df = self.spark.read.schema(schema).parquet(self.table_path(layer, table))
+        try:
+            df = self.spark.read.schema(schema).parquet(self.table_path(layer, table))
+        except AnalysisException as missing:
+            if "PATH_NOT_FOUND" not in str(missing):
+                raise
+            return self.spark.createDataFrame([], schema)
         if start is not None:
             df = df.filter(F.col("run_date") >= F.lit(iso(start)).cast("date"))
         if end is not None:

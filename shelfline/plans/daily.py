@@ -79,27 +79,42 @@ class StoppedRun(Exception):
     """A run stopped on purpose before one of its steps."""
 
 
+def _failing_mid_write(df: DataFrame) -> DataFrame:
+    """``df`` whose first partition fails while it is being written."""
+    return df.withColumn(
+        "_stop", F.when(F.spark_partition_id() == 0, F.raise_error(F.lit("stopped inside a write")))
+    ).drop("_stop")
+
+
 def run_rerun_after_failure(spark: SparkSession, source_dir: str, run_date: str | None = None) -> DataFrame:
-    """Stop a day's run before each step in turn, restarting it every time, then finish it.
+    """Stop a day's run at several points, restarting it every time, then finish it.
 
-    The first attempt stops before silver, the second before gold; the final
-    attempt runs to the end over the same lake and warehouse. Its report, and
-    every snapshot and table, equal those of one uninterrupted run.
+    The attempts stop before silver, inside the orders landing (a write that
+    fails part-way), and before gold; the final attempt runs to the end over
+    the same lake and warehouse. Its report, and every snapshot and table,
+    equal those of one uninterrupted run.
     """
     src = SourceTables(spark, source_dir)
     run_date = run_date or wh.latest_landed_date(src.replies())
     root = work_area(spark, "rerun")
     store = SnapshotStore(spark, f"{root}/lake")
     gold = wh.ParquetWarehouse(f"{root}/gold")
-    for stop_before in ("silver", "gold"):
 
-        def stop(step: str, at=stop_before) -> None:
-            if step == at:
-                raise StoppedRun(at)
+    def attempt(stop_before: str) -> None:
+        def stop(step: str) -> None:
+            if step == stop_before:
+                raise StoppedRun(stop_before)
 
         try:
             run_day(src, store, gold, run_date, on_step=stop)
         except StoppedRun:
             pass
+
+    attempt("silver")
+    try:
+        ingest.table_to_bronze(_failing_mid_write(src.retail("orders")), store, "orders", run_date)
+    except Exception:
+        pass
+    attempt("gold")
     report = run_day(src, store, gold, run_date)
     return report.orderBy(F.col("layer"), F.col("table_name"))

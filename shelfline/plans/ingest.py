@@ -18,6 +18,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -159,7 +160,12 @@ def feed_to_bronze(
 
 def read_bronze_feed(store: SnapshotStore, start: str | None = None, end: str | None = None) -> DataFrame:
     """Landed feed documents: ``run_date, body`` (one row per landed day)."""
-    df = store.spark.read.text(store.table_path(BRONZE, FEED_TABLE), wholetext=True)
+    try:
+        df = store.spark.read.text(store.table_path(BRONZE, FEED_TABLE), wholetext=True)
+    except AnalysisException as missing:
+        if "PATH_NOT_FOUND" not in str(missing):
+            raise
+        return store.spark.createDataFrame([], "run_date DATE, body STRING")
     if start is not None:
         df = df.filter(F.col("run_date") >= F.lit(iso(start)).cast("date"))
     if end is not None:
