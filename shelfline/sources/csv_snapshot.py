@@ -12,8 +12,10 @@ empty string and a NULL look the same. The options below keep every value:
 * the reader takes a declared schema, so codes such as ``007`` are never
   re-typed, and ``multiLine`` so quoted line breaks stay inside their field.
 
-A ``multiLine`` file cannot be split between tasks, so writers keep one part
-file per task; the number of files scales with the number of write tasks.
+A ``multiLine`` file cannot be split between tasks, so the reader's
+parallelism is the number of part files. The writer caps each part file at
+:data:`MAX_ROWS_PER_FILE` rows, so even a very large write task leaves files
+that many read tasks can share.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # control character would be mistaken for a NULL.
 NULL_MARKER = "\u0000"
 
+# Rows per CSV part file: a few hundred MB of order lines.
+MAX_ROWS_PER_FILE = 1_000_000
+
 WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -42,6 +47,7 @@ WRITE_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
     "lineSep": "\n",
+    "maxRecordsPerFile": str(MAX_ROWS_PER_FILE),
 }
 
 READ_OPTIONS = {
