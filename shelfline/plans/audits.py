@@ -99,7 +99,7 @@ def run_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return key_conflicts(silver)
 
 
-# --- reference SQL ---------------------------------------------------------------
+# --- results stated in SQL ----------------------------------------------------------
 # Both audits stated over the raw source tables; tests compare the jobs with it.
 
 _BASE_SQL = {

@@ -350,7 +350,7 @@ def run_feed_history_window(
     return read_silver_feed(store, start, end)
 
 
-# --- reference SQL ---------------------------------------------------------------
+# --- results stated in SQL ----------------------------------------------------------
 # What the table jobs report, stated over the raw source tables.
 
 _RETAIL_SQL = {

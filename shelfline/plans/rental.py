@@ -292,7 +292,7 @@ def run_rental_chain_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     return rental_chain_orphans(tables)
 
 
-# --- reference SQL ---------------------------------------------------------------
+# --- results stated in SQL ----------------------------------------------------------
 # What each report must return, stated over the raw source tables in plain SQL
 # (ANSI, runs in Spark SQL and DuckDB); tests compare the jobs with it.
 

@@ -251,7 +251,7 @@ def run_orders_on_stockout_days(spark: SparkSession, source_dir: str) -> DataFra
     return orders_on_stockout_days(_facts(src), feed_records(src.replies()))
 
 
-# --- reference SQL ---------------------------------------------------------------
+# --- results stated in SQL ----------------------------------------------------------
 # Each report stated over the raw source tables; tests compare the jobs with it.
 
 _FACTS = "facts AS (SELECT DISTINCT * FROM shop_orders)"

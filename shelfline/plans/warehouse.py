@@ -243,7 +243,7 @@ def run_warehouse_refresh(spark: SparkSession, source_dir: str, root: str | None
     return refresh(build_gold(silver, feed_day), ParquetWarehouse(f"{root}/gold"), f"{root}/lake/gold_staging")
 
 
-# --- reference SQL ---------------------------------------------------------------
+# --- results stated in SQL ----------------------------------------------------------
 # The gold tables stated over the raw source tables; tests compare the jobs with it.
 
 
