@@ -37,8 +37,8 @@ def run_day(
 ) -> DataFrame:
     """Run one day and report ``layer, table_name, row_count``.
 
-    ``on_step`` is called with each step name before the step starts; a
-    scheduler can use it for progress reporting or to stop a run.
+    ``on_step`` is called with each name in :data:`STEPS` before that step
+    starts; a scheduler can use it for progress reporting or to stop a run.
     """
     spark = store.spark
     hook = on_step or (lambda step: None)

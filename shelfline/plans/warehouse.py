@@ -181,11 +181,6 @@ def refresh(tables: Mapping[str, DataFrame], warehouse: Warehouse, staging: str)
 # --- jobs over a folder of source tables --------------------------------------
 
 
-def silver_from_source(src: SourceTables) -> dict[str, DataFrame]:
-    """Silver retail tables computed straight from the source: their distinct rows."""
-    return {name: df.distinct() for name, df in src.retail_tables().items()}
-
-
 def latest_landed_date(replies: DataFrame) -> str:
     """The latest request date that has a landable reply (one small aggregate)."""
     from shelfline.sources.feed import landed_replies
