@@ -222,10 +222,16 @@ def run_facts_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_facts_out_of_stock(spark: SparkSession, source_dir: str, run_date: str | None = None) -> DataFrame:
+    """One day's out-of-stock facts; fails when that day has no landed reply."""
+    from shelfline.plans.ingest import FeedNotLanded
+    from shelfline.sources.feed import landed_replies
+
     replies = SourceTables(spark, source_dir).replies()
     day = run_date or latest_landed_date(replies)
-    records = feed_records(replies.filter(F.col("request_date") == F.lit(day)))
-    return facts_out_of_stock(records)
+    of_day = replies.filter(F.col("request_date") == F.lit(day))
+    if landed_replies(of_day).isEmpty():
+        raise FeedNotLanded({day: "not landed"})
+    return facts_out_of_stock(feed_records(of_day))
 
 
 def run_warehouse_refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:

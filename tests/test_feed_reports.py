@@ -121,3 +121,8 @@ def test_backfill_reports_every_day(spark, folder):
     window = ingest.run_feed_history_window(spark, folder).collect()
     march = {r for r in feed_brute.silver(replies) if r[0].month == 3}
     assert {(r[0], r[1], r[2], r[3], r[4], tuple(r[5]) if r[5] else None, r[6]) for r in window} == march
+
+
+def test_facts_out_of_stock_fails_for_a_day_without_landed_reply(spark, folder):
+    with pytest.raises(ingest.FeedNotLanded):
+        warehouse.run_facts_out_of_stock(spark, folder, run_date="2025-06-01")
