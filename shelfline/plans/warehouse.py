@@ -18,6 +18,7 @@ leaves a mix of old and new tables; rerunning the refresh repairs it.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -165,13 +166,17 @@ def refresh(tables: Mapping[str, DataFrame], warehouse: Warehouse, staging: str)
     without recomputing any lineage.
     """
     spark = next(iter(tables.values())).sparkSession
-    counts = []
-    for name in GOLD_TABLES:
+
+    def stage(name: str) -> tuple[str, int]:
         obs = Observation()
         published(name, tables[name]).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(
             "overwrite"
         ).parquet(f"{staging}/{name}")
-        counts.append((name, int(obs.get["rows"])))
+        return name, int(obs.get["rows"])
+
+    # The five tables are independent: stage them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(GOLD_TABLES)) as pool:
+        counts = list(pool.map(stage, GOLD_TABLES))
     for name in GOLD_TABLES:
         staged = spark.read.parquet(f"{staging}/{name}")
         warehouse.replace(name, published(name, staged))
