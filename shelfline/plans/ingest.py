@@ -22,6 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.functions.columns import iso_date
 from shelfline.operators import quality
 from shelfline.operators.snapshots import BRONZE, SILVER, SnapshotStore, iso
 from shelfline.session import work_area
@@ -240,29 +241,14 @@ def feed_backfill(replies: DataFrame, store: SnapshotStore, start: str, end: str
 # --- the day's silver state, used by the warehouse refresh -----------------------
 
 
-def land_and_load_day(
-    spark: SparkSession, src: SourceTables, root: str, run_date: str
-) -> tuple[SnapshotStore, DataFrame, DataFrame]:
-    """Bronze then silver for one day: tables and the feed of ``run_date``.
-
-    Returns the store and the bronze and silver reports.
-    """
+def land_and_load_day(spark: SparkSession, src: SourceTables, root: str, run_date: str) -> SnapshotStore:
+    """Bronze, then silver, for one day: the retail tables and the feed of ``run_date``."""
     store = SnapshotStore(spark, root)
-    bronze_tables = extract_tables(src.retail_tables(), store, run_date)
-    bronze_feed = feed_to_bronze(src.replies(), store, run_date, run_date)
-    silver_tables = load_tables(store, run_date)
-    silver_feed = feed_days_to_silver(store, run_date, run_date)
-    return store, bronze_tables.unionByName(_feed_count(bronze_feed, "records")), silver_tables.unionByName(
-        _feed_silver_count(silver_feed), allowMissingColumns=True
-    )
-
-
-def _feed_count(report: DataFrame, column: str) -> DataFrame:
-    return report.select(F.lit(FEED_TABLE).alias("table_name"), F.col(column).alias("rows_landed"))
-
-
-def _feed_silver_count(report: DataFrame) -> DataFrame:
-    return report.select(F.lit(FEED_TABLE).alias("table_name"), F.col("silver_rows").alias("rows_out"))
+    extract_tables(src.retail_tables(), store, run_date)
+    feed_to_bronze(src.replies(), store, run_date, run_date)
+    load_tables(store, run_date)
+    feed_days_to_silver(store, run_date, run_date)
+    return store
 
 
 def daily_silver_state(spark: SparkSession, src: SourceTables, root: str, run_date: str | None = None):
@@ -270,7 +256,7 @@ def daily_silver_state(spark: SparkSession, src: SourceTables, root: str, run_da
     from shelfline.plans.warehouse import latest_landed_date
 
     run_date = run_date or latest_landed_date(src.replies())
-    store, _, _ = land_and_load_day(spark, src, root, run_date)
+    store = land_and_load_day(spark, src, root, run_date)
     silver = read_silver_tables(store, run_date)
     feed_day = read_silver_feed(store, run_date, run_date)
     return silver, feed_day
@@ -330,7 +316,10 @@ def run_feed_to_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land every landable day, load all of them to silver, return the silver feed."""
     store = SnapshotStore(spark, work_area(spark, "lake"))
     replies = SourceTables(spark, source_dir).replies()
-    bounds = replies.agg(F.min("request_date").alias("lo"), F.max("request_date").alias("hi")).first()
+    day = iso_date("request_date")
+    bounds = replies.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
+    if bounds["lo"] is None:
+        return read_silver_feed(store)
     feed_to_bronze(replies, store, bounds["lo"], bounds["hi"], allow_empty=True)
     feed_days_to_silver(store)
     return read_silver_feed(store)
