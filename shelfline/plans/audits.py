@@ -5,6 +5,12 @@
 * :func:`key_conflicts` lists source keys that keep several distinct rows
   after whole-row deduplication: silver keeps all of them and gold repeats
   the entity once per version.
+* :func:`feed_date_quality` sorts every landed day's records by the date they
+  carry: the request date, an earlier or later date, a year-day-month date,
+  or no readable date at all.
+* :func:`late_order_lines` measures how long order lines take to reach the
+  source table, per order day, which bounds how far back a daily load must
+  look to catch late lines.
 """
 
 from __future__ import annotations
@@ -14,6 +20,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.functions.columns import iso_date, utc_date
+from shelfline.sources.feed import feed_records
 from shelfline.sources.tables import CODE_TABLES, SourceTables
 
 # (dimension, lookup, base table, base key column) of every lookup join in gold.
@@ -83,6 +91,66 @@ def key_conflicts(silver: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def feed_date_quality(feed: DataFrame) -> DataFrame:
+    """Per landed day, how many distinct records carry which kind of date.
+
+    ``same_day``: the record date equals the request date; ``earlier`` /
+    ``later``: another valid ``YYYY-MM-DD`` date before / after it;
+    ``day_month_swapped``: not a valid ``YYYY-MM-DD`` date but a valid
+    ``YYYY-DD-MM`` one; ``unreadable``: anything else, NULL included.
+    """
+    day = iso_date("date")
+    swapped = F.when(
+        F.col("date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(F.col("date"), "yyyy-dd-MM")
+    )
+    kind = (
+        F.when(day == F.col("run_date"), F.lit("same_day"))
+        .when(day < F.col("run_date"), F.lit("earlier"))
+        .when(day > F.col("run_date"), F.lit("later"))
+        .when(swapped.isNotNull(), F.lit("day_month_swapped"))
+        .otherwise(F.lit("unreadable"))
+    )
+    kinds = ["same_day", "earlier", "later", "day_month_swapped", "unreadable"]
+    return (
+        feed.groupBy("run_date")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            *[F.count_if(kind == F.lit(k)).alias(k) for k in kinds],
+        )
+        .orderBy("run_date")
+    )
+
+
+# Upper ends of the delay buckets, in days, between order day and load day.
+DELAY_BUCKETS = (("same_day", 0), ("next_day", 1), ("within_week", 7))
+
+
+def late_order_lines(facts: DataFrame) -> DataFrame:
+    """Per UTC order day: lines by how many days after the order day they were loaded.
+
+    ``same_day`` (loaded on the order day or before it), ``next_day``,
+    ``within_week`` (2 to 7 days), ``later`` (more than 7), and the largest
+    delay seen.
+    """
+    delay = F.datediff(utc_date("loaded_at"), utc_date("order_ts"))
+    lower = None
+    buckets = []
+    for name, upper in DELAY_BUCKETS:
+        cond = delay <= upper if lower is None else (delay > lower) & (delay <= upper)
+        buckets.append(F.count_if(cond).alias(name))
+        lower = upper
+    return (
+        facts.groupBy(utc_date("order_ts").alias("order_date"))
+        .agg(
+            F.count(F.lit(1)).alias("order_lines"),
+            *buckets,
+            F.count_if(delay > lower).alias("later"),
+            F.max(delay).alias("max_delay_days"),
+        )
+        .orderBy("order_date")
+    )
+
+
 def _silver(src: SourceTables, names) -> dict[str, DataFrame]:
     return {name: src.retail(name).distinct() for name in names}
 
@@ -93,6 +161,14 @@ def run_dimension_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     return dimension_orphans(_silver(src, names))
 
 
+def run_feed_date_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed_date_quality(feed_records(SourceTables(spark, source_dir).replies()))
+
+
+def run_late_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return late_order_lines(SourceTables(spark, source_dir).retail("orders").distinct())
+
+
 def run_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     src = SourceTables(spark, source_dir)
     silver = _silver(src, ("orders", "clients", "products", "stores", *CODE_TABLES))
@@ -133,3 +209,18 @@ KEY_CONFLICTS_SQL = "\nUNION ALL\n".join(
     f"FROM {source} t GROUP BY t.{id_col}{', t.' + line if line else ''} HAVING count(*) > 1"
     for table, (source, id_col, line) in _KEYED_SQL.items()
 )
+
+_UTC_DAY = "(DATE '1970-01-01' + CAST(floor(epoch_us({}) / 86400000000) AS INTEGER))"
+_DELAY = f"({_UTC_DAY.format('loaded_at')} - {_UTC_DAY.format('order_ts')})"
+
+LATE_ORDER_LINES_SQL = f"""
+SELECT {_UTC_DAY.format('order_ts')} AS order_date, count(*) AS order_lines,
+       count(*) FILTER (WHERE {_DELAY} <= 0) AS same_day,
+       count(*) FILTER (WHERE {_DELAY} = 1) AS next_day,
+       count(*) FILTER (WHERE {_DELAY} BETWEEN 2 AND 7) AS within_week,
+       count(*) FILTER (WHERE {_DELAY} > 7) AS later,
+       max({_DELAY}) AS max_delay_days
+FROM (SELECT DISTINCT * FROM shop_orders) o
+GROUP BY 1
+ORDER BY 1
+"""

@@ -126,3 +126,32 @@ def test_backfill_reports_every_day(spark, folder):
 def test_facts_out_of_stock_fails_for_a_day_without_landed_reply(spark, folder):
     with pytest.raises(ingest.FeedNotLanded):
         warehouse.run_facts_out_of_stock(spark, folder, run_date="2025-06-01")
+
+
+def test_feed_date_quality(spark, folder):
+    from shelfline.plans import audits
+
+    def kind(run_date, text):
+        def parse(t, swap):
+            if t is None or len(t) != 10 or t[4] != "-" or t[7] != "-" or not (t[:4] + t[5:7] + t[8:]).isdigit():
+                return None
+            y, a, b = int(t[:4]), int(t[5:7]), int(t[8:])
+            try:
+                return dt.date(y, b, a) if swap else dt.date(y, a, b)
+            except ValueError:
+                return None
+
+        day = parse(text, False)
+        if day is not None:
+            return "same_day" if day == run_date else ("earlier" if day < run_date else "later")
+        return "day_month_swapped" if parse(text, True) is not None else "unreadable"
+
+    kinds = ["same_day", "earlier", "later", "day_month_swapped", "unreadable"]
+    want = {}
+    for r in feed_brute.silver(table(folder, "oos_replies")):
+        counts = want.setdefault(r[0], collections.Counter())
+        counts["records"] += 1
+        counts[kind(r[0], r[1])] += 1
+    want = {d: (c["records"], *[c[k] for k in kinds]) for d, c in want.items()}
+    got = {r[0]: tuple(r[1:]) for r in audits.run_feed_date_quality(spark, folder).collect()}
+    assert got == want
