@@ -40,6 +40,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
+        .config("spark.sql.warehouse.dir", f"{scratch}/catalog")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
