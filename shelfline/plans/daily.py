@@ -7,25 +7,84 @@ clock. If the day's feed has no landable reply the run stops before silver,
 so no warehouse table changes.
 
 Every step overwrites its own day, so restarting a stopped or failed run for
-the same date, once or many times, ends in the state of one clean run.
+the same date, once or many times, ends in the state of one clean run. Each
+step also records, under ``<lake>/_runs/run_date=<day>/``, that it started
+and that it finished (with its report); a run started with ``resume=True``
+skips the steps that already finished, so a failure while publishing does
+not cost another copy of every source table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.plans import ingest
 from shelfline.plans import warehouse as wh
-from shelfline.operators.snapshots import SnapshotStore
+from shelfline.operators.snapshots import BRONZE, SILVER, SnapshotStore, iso
 from shelfline.session import work_area
-from shelfline.sources.tables import SourceTables
+from shelfline.sources.tables import RETAIL_SCHEMAS, SourceTables
 
-STEPS = ("bronze", "silver", "gold")
+REPORT_DDL = "layer STRING, table_name STRING, row_count BIGINT"
+MARKER_DDL = "state STRING, layer STRING, table_name STRING, row_count BIGINT"
 
 StepHook = Callable[[str], None]
+Rows = list[tuple[str, str, int]]
+
+
+def _bronze(src: SourceTables, store: SnapshotStore, warehouse: wh.Warehouse, run_date: str) -> Rows:
+    tables = ingest.extract_tables(src.retail_tables(), store, run_date)
+    feed = ingest.feed_to_bronze(src.replies(), store, run_date, run_date)
+    return [("bronze", r["table_name"], r["rows_landed"]) for r in tables.collect()] + [
+        ("bronze", ingest.FEED_TABLE, r["records"]) for r in feed.collect()
+    ]
+
+
+def _silver(src: SourceTables, store: SnapshotStore, warehouse: wh.Warehouse, run_date: str) -> Rows:
+    tables = ingest.load_tables(store, run_date)
+    feed = ingest.feed_days_to_silver(store, run_date, run_date)
+    return [("silver", r["table_name"], r["rows_out"]) for r in tables.collect()] + [
+        ("silver", ingest.FEED_TABLE, r["silver_rows"]) for r in feed.collect()
+    ]
+
+
+def _gold(src: SourceTables, store: SnapshotStore, warehouse: wh.Warehouse, run_date: str) -> Rows:
+    silver = ingest.read_silver_tables(store, run_date)
+    feed_day = ingest.read_silver_feed(store, run_date, run_date)
+    staging = f"{store.root}/gold_staging/run_date={run_date}"
+    gold = wh.refresh(wh.build_gold(silver, feed_day), warehouse, staging)
+    return [("gold", r["table_name"], r["rows_written"]) for r in gold.collect()]
+
+
+STEPS = (("bronze", _bronze), ("silver", _silver), ("gold", _gold))
+
+
+def _marker_path(store: SnapshotStore, run_date: str, step: str) -> str:
+    return f"{store.root}/_runs/run_date={run_date}/{step}"
+
+
+def _mark(store: SnapshotStore, run_date: str, step: str, state: str, rows: Rows) -> None:
+    """Record a step's state (and, once done, its report) for this run date."""
+    marks = [(state, *row) for row in rows] or [(state, None, None, None)]
+    store.spark.createDataFrame(marks, MARKER_DDL).coalesce(1).write.mode("overwrite").json(
+        _marker_path(store, run_date, step)
+    )
+
+
+def _finished(store: SnapshotStore, run_date: str, step: str) -> Rows | None:
+    """The report of a step that finished for this run date, or None."""
+    try:
+        marks = store.spark.read.schema(MARKER_DDL).json(_marker_path(store, run_date, step)).collect()
+    except AnalysisException as missing:
+        if "PATH_NOT_FOUND" not in str(missing):
+            raise
+        return None
+    if not marks or any(m["state"] != "done" for m in marks):
+        return None
+    return [(m["layer"], m["table_name"], m["row_count"]) for m in marks if m["layer"] is not None]
 
 
 def run_day(
@@ -34,37 +93,35 @@ def run_day(
     warehouse: wh.Warehouse,
     run_date: str,
     on_step: StepHook | None = None,
+    resume: bool = False,
 ) -> DataFrame:
     """Run one day and report ``layer, table_name, row_count``.
 
-    ``on_step`` is called with each name in :data:`STEPS` before that step
-    starts; a scheduler can use it for progress reporting or to stop a run.
+    Each step records in the lake that it started and, with its report, that
+    it finished. With ``resume=True`` the steps that already finished for this
+    run date, in order from the first, are not run again; the first step that
+    did not finish, and every step after it, runs in full. Without it every
+    step runs. ``on_step`` is called with each step name, after the step is
+    marked as started and before it does any work; a scheduler can use it for
+    progress reporting or to stop a run.
     """
-    spark = store.spark
     hook = on_step or (lambda step: None)
-
-    hook("bronze")
-    bronze_tables = ingest.extract_tables(src.retail_tables(), store, run_date)
-    bronze_feed = ingest.feed_to_bronze(src.replies(), store, run_date, run_date)
-
-    hook("silver")
-    silver_tables = ingest.load_tables(store, run_date)
-    silver_feed = ingest.feed_days_to_silver(store, run_date, run_date)
-
-    hook("gold")
-    silver = ingest.read_silver_tables(store, run_date)
-    feed_day = ingest.read_silver_feed(store, run_date, run_date)
-    staging = f"{store.root}/gold_staging/run_date={run_date}"
-    gold = wh.refresh(wh.build_gold(silver, feed_day), warehouse, staging)
-
-    rows = (
-        [("bronze", r["table_name"], r["rows_landed"]) for r in bronze_tables.collect()]
-        + [("bronze", ingest.FEED_TABLE, r["records"]) for r in bronze_feed.collect()]
-        + [("silver", r["table_name"], r["rows_out"]) for r in silver_tables.collect()]
-        + [("silver", ingest.FEED_TABLE, r["silver_rows"]) for r in silver_feed.collect()]
-        + [("gold", r["table_name"], r["rows_written"]) for r in gold.collect()]
-    )
-    return spark.createDataFrame(rows, "layer STRING, table_name STRING, row_count BIGINT")
+    run_date = iso(run_date)
+    rows: Rows = []
+    skipping = resume
+    for name, step in STEPS:
+        if skipping:
+            done = _finished(store, run_date, name)
+            if done is not None:
+                rows += done
+                continue
+            skipping = False
+        _mark(store, run_date, name, "started", [])
+        hook(name)
+        report = step(src, store, warehouse, run_date)
+        _mark(store, run_date, name, "done", report)
+        rows += report
+    return store.spark.createDataFrame(rows, REPORT_DDL)
 
 
 def run_daily_etl_run(spark: SparkSession, source_dir: str, run_date: str | None = None) -> DataFrame:
@@ -87,12 +144,12 @@ def _failing_mid_write(df: DataFrame) -> DataFrame:
 
 
 def run_rerun_after_failure(spark: SparkSession, source_dir: str, run_date: str | None = None) -> DataFrame:
-    """Stop a day's run at several points, restarting it every time, then finish it.
+    """Stop a day's run at several points, resuming it every time, then finish it.
 
-    The attempts stop before silver, inside the orders landing (a write that
-    fails part-way), and before gold; the final attempt runs to the end over
-    the same lake and warehouse. Its report, and every snapshot and table,
-    equal those of one uninterrupted run.
+    The attempts stop before silver, inside silver (while the orders table is
+    half written), and before gold; the final attempt runs to the end over the
+    same lake and warehouse. Finished steps are not run again. The report,
+    and every snapshot and table, equal those of one uninterrupted run.
     """
     src = SourceTables(spark, source_dir)
     run_date = run_date or wh.latest_landed_date(src.replies())
@@ -100,21 +157,26 @@ def run_rerun_after_failure(spark: SparkSession, source_dir: str, run_date: str
     store = SnapshotStore(spark, f"{root}/lake")
     gold = wh.ParquetWarehouse(f"{root}/gold")
 
-    def attempt(stop_before: str) -> None:
-        def stop(step: str) -> None:
-            if step == stop_before:
-                raise StoppedRun(stop_before)
+    def stop_before(at: str) -> StepHook:
+        def hook(step: str) -> None:
+            if step == at:
+                raise StoppedRun(at)
 
+        return hook
+
+    def crash_inside_silver(step: str) -> None:
+        if step == "silver":
+            bronze = store.read_csv(BRONZE, "orders", run_date, RETAIL_SCHEMAS["orders"])
+            try:
+                store.write_parquet(_failing_mid_write(bronze.distinct()), SILVER, "orders", run_date)
+            except Exception:
+                pass
+            raise StoppedRun("silver")
+
+    for hook in (stop_before("silver"), crash_inside_silver, stop_before("gold")):
         try:
-            run_day(src, store, gold, run_date, on_step=stop)
+            run_day(src, store, gold, run_date, on_step=hook, resume=True)
         except StoppedRun:
             pass
-
-    attempt("silver")
-    try:
-        ingest.table_to_bronze(_failing_mid_write(src.retail("orders")), store, "orders", run_date)
-    except Exception:
-        pass
-    attempt("gold")
-    report = run_day(src, store, gold, run_date)
+    report = run_day(src, store, gold, run_date, resume=True)
     return report.orderBy(F.col("layer"), F.col("table_name"))

@@ -40,3 +40,30 @@ def test_rerun_after_stops_equals_one_clean_run(spark, data_dir):
     rerun = sorted(rows_of(daily.run_rerun_after_failure(spark, folder)))
     clean = sorted(rows_of(daily.run_daily_etl_run(spark, folder)))
     assert rerun == clean
+
+
+def test_resume_skips_finished_steps_and_reruns_unfinished(spark, data_dir, scratch):
+    src = SourceTables(spark, f"{data_dir}/sf0.001")
+    run_date = wh.latest_landed_date(src.replies())
+    store = SnapshotStore(spark, f"{scratch}/lake")
+    gold = wh.ParquetWarehouse(f"{scratch}/gold")
+    seen = []
+
+    def stop_in_gold(step):
+        seen.append(step)
+        if step == "gold":
+            raise daily.StoppedRun(step)
+
+    with pytest.raises(daily.StoppedRun):
+        daily.run_day(src, store, gold, run_date, on_step=stop_in_gold)
+    assert seen == ["bronze", "silver", "gold"]
+
+    seen.clear()
+    resumed = daily.run_day(src, store, gold, run_date, on_step=seen.append, resume=True)
+    assert seen == ["gold"]
+
+    seen.clear()
+    again = daily.run_day(src, store, gold, run_date, on_step=seen.append, resume=True)
+    assert seen == []
+    clean = daily.run_day(src, SnapshotStore(spark, f"{scratch}/other"), wh.ParquetWarehouse(f"{scratch}/g2"), run_date)
+    assert sorted(rows_of(resumed)) == sorted(rows_of(again)) == sorted(rows_of(clean))
