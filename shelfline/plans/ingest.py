@@ -159,6 +159,34 @@ def feed_to_bronze(
     return out
 
 
+REPLY_LOG = "replies"
+
+
+def fetch_replies(store: SnapshotStore, start: str, end: str, api_options: Mapping[str, str]) -> DataFrame:
+    """Ask the live API for every day of ``[start, end]`` and append the replies to the reply log.
+
+    The API is read once, through :class:`shelfline.sources.rest.OutOfStockApi`,
+    and its replies are written before anything else uses them, so later
+    steps never fetch again. The log under ``<root>/replies`` only grows:
+    each fetch is a new reply, and the latest landable one of a day wins
+    downstream. Returns the whole log.
+    """
+    from shelfline.sources.rest import OutOfStockApi
+
+    spark = store.spark
+    spark.dataSource.register(OutOfStockApi)
+    fetched = spark.read.format(OutOfStockApi.name()).options(**api_options).option("start", iso(start)).option(
+        "end", iso(end)
+    ).load()
+    fetched.write.mode("append").parquet(f"{store.root}/{REPLY_LOG}")
+    return read_reply_log(store)
+
+
+def read_reply_log(store: SnapshotStore) -> DataFrame:
+    """Every reply fetched so far, as rows of the recorded reply table."""
+    return store.spark.read.schema(feed.REPLY_DDL).parquet(f"{store.root}/{REPLY_LOG}")
+
+
 def read_bronze_feed(store: SnapshotStore, start: str | None = None, end: str | None = None) -> DataFrame:
     """Landed feed documents: ``run_date, body`` (one row per landed day)."""
     try:

@@ -66,3 +66,20 @@ def test_request_date_format_is_an_option(spark):
     rows = api(spark, "fake://ok", start="2026-05-08", end="2026-05-08", date_format="%Y-%d-%m").collect()
     assert rows[0]["request_date"] == "2026-05-08"
     assert '"date": "2026-08-05"' in rows[0]["body"]
+
+
+def test_fetched_replies_feed_the_pipeline(spark, scratch):
+    store = SnapshotStore(spark, scratch)
+    options = {
+        "base_url": "fake://broken", "auth_endpoint": "auth", "data_endpoint": "out_of_stock",
+        "username": "someone", "password": "not-a-real-password", "transport": "fake_feed_api:transport",
+    }
+    log = ingest.fetch_replies(store, "2026-05-01", "2026-05-03", options)
+    assert log.count() == 3
+    ingest.fetch_replies(store, "2026-05-03", "2026-05-04", options)
+    report = ingest.feed_backfill(ingest.read_reply_log(store), store, "2026-05-01", "2026-05-04")
+    got = {str(r[0]): (r[1], r[2]) for r in report.collect()}
+    assert got == {
+        "2026-05-01": ("landed", 1), "2026-05-02": ("http_error", 0),
+        "2026-05-03": ("landed", 1), "2026-05-04": ("http_error", 0),
+    }
