@@ -38,9 +38,9 @@ def test_scans_read_only_needed_columns(spark, data_dir):
 
 
 def test_run_date_filter_reaches_the_reply_scan(spark, data_dir):
-    df = warehouse.run_facts_out_of_stock(spark, f"{data_dir}/sf0.001", run_date="2026-01-08")
+    df = warehouse.run_facts_out_of_stock(spark, f"{data_dir}/sf0.001", run_date="2026-01-10")
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "EqualTo(request_date,2026-01-08)" in plan
+    assert "EqualTo(request_date,2026-01-10)" in plan
 
 
 def test_lookup_scan_pushes_source_table_filter(spark, data_dir):
