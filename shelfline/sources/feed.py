@@ -23,6 +23,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.functions.columns import iso_date
 from shelfline.functions.json_values import identifier, json_array, json_array_size, json_type
 
 # Declared record schema; the product id is typed from the JSON value itself.
@@ -72,9 +73,12 @@ def landed_replies(replies: DataFrame) -> DataFrame:
     """One row per date with a landable reply: its latest landable reply.
 
     Columns: ``request_date, reply_id, fetched_at, body, records`` where
-    ``records`` counts the body's elements, repeats included.
+    ``records`` counts the body's elements, repeats included. Only replies
+    whose request date is written ``YYYY-MM-DD`` can be landed.
     """
-    landable = classify(replies).filter(F.col("kind") == LANDED)
+    # A day is named by its ISO request date; a reply for any other spelling
+    # can never be that day's snapshot.
+    landable = classify(replies).filter((F.col("kind") == LANDED) & iso_date("request_date").isNotNull())
     latest = _latest(F.struct("reply_id", "fetched_at", "body", "records"))
     return (
         landable.groupBy("request_date")

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfline.functions.columns import iso_date
 from shelfline.operators.snapshots import SILVER, SnapshotStore
 from shelfline.plans.ingest import FEED_TABLE, read_silver_feed
 from shelfline.session import work_area
@@ -29,7 +30,9 @@ from shelfline.sources import feed
 
 def latest_landable(replies: DataFrame) -> DataFrame:
     """Per request date, the latest landable reply: ``request_date, fetched_at, reply_id, body``."""
-    landable = feed.classify(replies).filter(F.col("kind") == feed.LANDED)
+    landable = feed.classify(replies).filter(
+        (F.col("kind") == feed.LANDED) & iso_date("request_date").isNotNull()
+    )
     # Structs compare field by field: the latest fetch wins, then the larger id.
     latest = F.max(F.struct("fetched_at", "reply_id", "body")).alias("latest")
     return landable.groupBy("request_date").agg(latest).select("request_date", "latest.*")

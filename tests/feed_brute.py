@@ -19,6 +19,16 @@ def landable(body):
     return parsed if isinstance(parsed, list) and parsed else None
 
 
+def iso_day(text) -> bool:
+    if not isinstance(text, str) or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
+        return False
+    try:
+        dt.date.fromisoformat(text)
+    except ValueError:
+        return False
+    return True
+
+
 def kind(reply) -> str:
     if reply["http_status"] != 200:
         return "http_error"
@@ -35,7 +45,7 @@ def landed(replies) -> dict:
     """request_date -> (reply, parsed array) of the latest landable reply."""
     best = {}
     for r in replies:
-        if r["http_status"] != 200 or landable(r["body"]) is None:
+        if r["http_status"] != 200 or landable(r["body"]) is None or not iso_day(r["request_date"]):
             continue
         key = (r["fetched_at"], r["reply_id"])
         if r["request_date"] not in best or key > (best[r["request_date"]][0]["fetched_at"], best[r["request_date"]][0]["reply_id"]):

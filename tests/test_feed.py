@@ -66,6 +66,8 @@ def made_up_replies():
         (11, "2026-05-08", t(5), 200, None),
         (12, "2026-05-09", t(5), 404, None),
         (13, "2026-05-09", t(6), 200, '{"not": "an array"}'),
+        # a request date not written as YYYY-MM-DD never names a day
+        (14, "2026-5-1", t(7), 200, '[{"product_id": 99}]'),
     ]
 
 
