@@ -23,3 +23,15 @@ def test_stream_in_pieces_with_restart_equals_batch(spark, data_dir, scratch):
     run()
     got = ingest.read_silver_feed(SnapshotStore(spark, f"{scratch}/lake"))
     assert same_rows(rows_of(got), rows_of(feed.feed_records(replies).select(*got.columns)))
+
+
+def test_stream_of_odd_replies_arriving_newest_first(spark, scratch):
+    from test_feed import made_up_replies
+
+    rows = sorted(made_up_replies(), key=lambda r: r[2], reverse=True)
+    for i in range(3):
+        spark.createDataFrame(rows[i::3], feed.REPLY_DDL).write.mode("append").parquet(f"{scratch}/in")
+        feed_ingest.start(spark, f"{scratch}/in", f"{scratch}/lake", f"{scratch}/checkpoint").awaitTermination()
+    got = ingest.read_silver_feed(SnapshotStore(spark, f"{scratch}/lake"))
+    expected = feed.feed_records(spark.createDataFrame(rows, feed.REPLY_DDL))
+    assert same_rows(rows_of(got), rows_of(expected.select(*got.columns)))
