@@ -53,6 +53,25 @@ def identifier(value: Column) -> Column:
     )
 
 
+def typed(value: Column, sql_type: str) -> Column:
+    """A variant value as ``sql_type`` when its JSON type is that type; NULL otherwise.
+
+    ``bigint`` and ``int`` take JSON integers that fit, ``string`` takes JSON
+    strings; nothing is converted from another JSON type.
+    """
+    kind = F.schema_of_variant(value)
+    if sql_type in ("bigint", "int"):
+        return F.when(kind == "BIGINT", F.try_variant_get(value, "$", sql_type))
+    if sql_type == "string":
+        return F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
+    raise ValueError(f"no JSON typing for {sql_type}")
+
+
+def member(obj: Column, key: str) -> Column:
+    """The value of ``key`` in a JSON object, as a variant; NULL if absent or not an object."""
+    return F.try_variant_get(obj, f"$['{key}']", "variant")
+
+
 def json_array_size(text: Column) -> Column:
     """Number of elements of a JSON array document, without building it.
 

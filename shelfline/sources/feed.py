@@ -10,10 +10,11 @@ at least one element. A date may be asked for many times (retries, re-runs,
 backfills); the date's *landed* reply is its landable reply with the latest
 ``fetched_at``, ties going to the larger ``reply_id``.
 
-Records are typed with a declared schema, applied element by element, so one
-malformed element never discards its neighbours: a non-object element becomes
-a record of NULLs, a field of the wrong JSON type becomes NULL, and the
-product id also accepts a string of ASCII digits.
+Records are typed with declared fields (:data:`RECORD_FIELDS`), applied
+element by element, so one malformed element never discards its neighbours:
+a non-object element becomes a record of NULLs, a field of the wrong JSON
+type becomes NULL (nothing is converted), and the product id also accepts a
+string of ASCII digits.
 """
 
 from __future__ import annotations
@@ -24,12 +25,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.columns import iso_date
-from shelfline.functions.json_values import identifier, json_array, json_array_size, json_type
-
-# Declared record schema; the product id is typed from the JSON value itself.
-RECORD_TYPE = (
-    "struct<date:string,product_id:variant,store_id:bigint,qty_on_hand:int,"
-    "supplier:struct<code:string,eta_days:int>,comment:string>"
+from shelfline.functions.json_values import identifier, json_array, json_array_size, json_type, member, typed
+
+# Declared record fields and their types. A value is taken only when its JSON
+# type matches; the product id also accepts a string of ASCII digits.
+RECORD_FIELDS = (
+    ("date", "string"),
+    ("product_id", "identifier"),
+    ("store_id", "bigint"),
+    ("qty_on_hand", "int"),
+    ("supplier", (("code", "string"), ("eta_days", "int"))),
+    ("comment", "string"),
 )
 
 RECORD_COLUMNS = ("date", "product_id", "store_id", "qty_on_hand", "supplier", "comment")
@@ -126,28 +132,28 @@ def outcomes(replies: DataFrame, start: str, end: str) -> DataFrame:
     )
 
 
+def _field(obj: Column, name: str, kind) -> Column:
+    value = member(obj, name)
+    if kind == "identifier":
+        return identifier(value)
+    if isinstance(kind, tuple):
+        inner = [_field(value, sub, sub_kind).alias(sub) for sub, sub_kind in kind]
+        return F.when(F.schema_of_variant(value).startswith("OBJECT"), F.struct(*inner))
+    return typed(value, kind)
+
+
 def parse_records(bodies: DataFrame, date_column: str = "request_date") -> DataFrame:
     """Typed feed records of landed bodies, repeats still in.
 
     ``bodies`` has a body column ``body`` and a date column; the result has
-    ``run_date`` (DATE) and the record columns.
+    ``run_date`` (DATE) and the fields of :data:`RECORD_FIELDS`.
     """
-    record = F.try_variant_get(F.col("element"), "$", RECORD_TYPE)
-    return (
-        bodies.select(
-            F.col(date_column).try_cast("date").alias("run_date"),
-            F.explode(json_array(F.col("body"))).alias("element"),
-        )
-        .select("run_date", record.alias("r"))
-        .select(
-            "run_date",
-            F.col("r.date").alias("date"),
-            identifier(F.col("r.product_id")).alias("product_id"),
-            F.col("r.store_id").alias("store_id"),
-            F.col("r.qty_on_hand").alias("qty_on_hand"),
-            F.col("r.supplier").alias("supplier"),
-            F.col("r.comment").alias("comment"),
-        )
+    elements = bodies.select(
+        F.col(date_column).try_cast("date").alias("run_date"),
+        F.explode(json_array(F.col("body"))).alias("element"),
+    )
+    return elements.select(
+        "run_date", *[_field(F.col("element"), name, kind).alias(name) for name, kind in RECORD_FIELDS]
     )
 
 

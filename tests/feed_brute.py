@@ -73,10 +73,16 @@ def outcomes(replies, start: str, end: str) -> list[tuple]:
     return out
 
 
+INT_BITS = {"bigint": 64, "int": 32}
+
+
 def _typed(v, kind_):
     if kind_ == "str":
         return v if isinstance(v, str) else None
-    return v if isinstance(v, int) and not isinstance(v, bool) else None
+    bits = INT_BITS[kind_]
+    if isinstance(v, int) and not isinstance(v, bool) and -(2 ** (bits - 1)) <= v < 2 ** (bits - 1):
+        return v
+    return None
 
 
 def product_id(v):
@@ -99,7 +105,7 @@ def silver(replies) -> set[tuple]:
                     dt.date.fromisoformat(d),
                     _typed(e.get("date"), "str"),
                     product_id(e.get("product_id")),
-                    _typed(e.get("store_id"), "int"),
+                    _typed(e.get("store_id"), "bigint"),
                     _typed(e.get("qty_on_hand"), "int"),
                     sup,
                     _typed(e.get("comment"), "str"),
