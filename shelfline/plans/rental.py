@@ -110,8 +110,8 @@ def top_actors(
 ) -> DataFrame:
     """The ``k`` actors whose films were rented most.
 
-    By default actors are told apart by full name, so namesakes merge, as the
-    original report does; ``by_id=True`` keeps every actor id apart.
+    By default actors are told apart by full name, so namesakes merge;
+    ``by_id=True`` keeps every actor id apart.
     """
     per_actor = (
         rentals_per_film(rental, inventory)
@@ -142,7 +142,7 @@ def category_spend(
 
 
 def top_category_by_payment_count(payment, rental, inventory, film_category, categories) -> DataFrame:
-    """The category with the most payments: the original report, which counts rather than adds."""
+    """The category with the most payments: it counts payments rather than adding their amounts."""
     spend = category_spend(payment, rental, inventory, film_category, categories)
     top = ranked(spend, "payments", [F.asc_nulls_last("category_name")], 1)
     return top.select("category_name", F.col("payments").alias("money_spent_on_category"))
