@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.columns import full_name, utc_month
+from shelfline.operators.bucketing import catalog_reader, co_locate
 from shelfline.operators.ranking import ranked
 from shelfline.sources.tables import SourceTables
 
@@ -232,6 +233,23 @@ def rental_chain_orphans(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+# --- co-location --------------------------------------------------------------
+
+# Tables joined on rental_id by every money report.
+RENTAL_KEYED = ("payment", "rental")
+
+
+def co_locate_rentals(src: SourceTables, database: str, buckets: int) -> SourceTables:
+    """Bucket ``payment`` and ``rental`` by ``rental_id`` and read them from the catalog from now on.
+
+    Returns source tables whose ``payment`` and ``rental`` are the bucketed
+    copies; with them the payments-per-rental aggregate and its join with
+    ``rental`` run bucket by bucket, without shuffling either table.
+    """
+    names = co_locate({n: src.raw(n) for n in RENTAL_KEYED}, database, "rental_id", buckets)
+    return SourceTables(src.spark, reader=catalog_reader(src.spark, names, src.raw))
+
+
 # --- jobs over a folder of source tables ------------------------------------
 
 
