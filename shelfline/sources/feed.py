@@ -60,10 +60,13 @@ def classify(replies: DataFrame) -> DataFrame:
     body is parsed into records later, and only for landed replies.
     """
     ok = F.col("http_status") == 200
+    # Counting tolerates what the record parser rejects (two equal keys in one
+    # object); such a body is not landable, so the two never disagree.
+    parsable = F.try_parse_json(F.col("body")).isNotNull()
     return replies.withColumn("records", json_array_size(F.col("body")).cast("bigint")).withColumn(
         "kind",
         F.when(~ok, F.lit(HTTP_ERROR))
-        .when(F.col("records").isNull(), F.lit(BAD_BODY))
+        .when(F.col("records").isNull() | ~parsable, F.lit(BAD_BODY))
         .when(F.col("records") == 0, F.lit(EMPTY))
         .otherwise(F.lit(LANDED)),
     )

@@ -71,6 +71,15 @@ def made_up_replies():
     ]
 
 
+def test_body_with_repeated_keys_is_not_landed(spark):
+    rows = [(1, "2026-05-01", dt.datetime(2026, 5, 2, tzinfo=UTC), 200, '[{"product_id": 1, "product_id": 2}]')]
+    replies = replies_df(spark, rows)
+    assert [tuple(r) for r in feed.outcomes(replies, "2026-05-01", "2026-05-01").collect()] == [
+        ("2026-05-01", "bad_body", None, None)
+    ]
+    assert feed.feed_records(replies).count() == 0
+
+
 def test_made_up_bodies_match_plain_python(spark):
     rows = made_up_replies()
     dicts = [dict(zip(["reply_id", "request_date", "fetched_at", "http_status", "body"], r)) for r in rows]
