@@ -173,9 +173,9 @@ def run_rerun_after_failure(spark: SparkSession, source_dir: str, run_date: str
                 pass
             raise StoppedRun("silver")
 
-    for hook in (stop_before("silver"), crash_inside_silver, stop_before("gold")):
+    for attempt, hook in enumerate((stop_before("silver"), crash_inside_silver, stop_before("gold"))):
         try:
-            run_day(src, store, gold, run_date, on_step=hook, resume=True)
+            run_day(src, store, gold, run_date, on_step=hook, resume=attempt > 0)
         except StoppedRun:
             pass
     report = run_day(src, store, gold, run_date, resume=True)
