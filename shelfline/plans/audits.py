@@ -156,20 +156,33 @@ def _silver(src: SourceTables, names) -> dict[str, DataFrame]:
 
 
 def run_dimension_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Base rows the dimensions drop, per missing lookup key; from the source tables in ``source_dir``."""
     src = SourceTables(spark, source_dir)
     names = ("clients", "stores", "products", "location_areas", "store_types", "aisles", "departments")
     return dimension_orphans(_silver(src, names))
 
 
 def run_feed_date_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landed feed day, records by the kind of date they carry.
+
+    Reads the source tables in ``source_dir``.
+    """
     return feed_date_quality(feed_records(SourceTables(spark, source_dir).replies()))
 
 
 def run_late_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per UTC order day, order lines by how many days later they were loaded.
+
+    Reads the source tables in ``source_dir``.
+    """
     return late_order_lines(SourceTables(spark, source_dir).retail("orders").distinct())
 
 
 def run_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keys that keep two or more distinct rows after deduplication.
+
+    Reads the source tables in ``source_dir``.
+    """
     src = SourceTables(spark, source_dir)
     silver = _silver(src, ("orders", "clients", "products", "stores", *CODE_TABLES))
     return key_conflicts(silver)

@@ -301,6 +301,10 @@ def run_orders_to_bronze(spark: SparkSession, source_dir: str, run_date: str = D
 
 
 def run_daily_bronze_extract(spark: SparkSession, source_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """The eight retail tables landed as CSV, rows landed per table.
+
+    Reads the source tables in ``source_dir``.
+    """
     store = SnapshotStore(spark, work_area(spark, "lake"))
     return extract_tables(SourceTables(spark, source_dir).retail_tables(), store, run_date)
 
@@ -314,6 +318,10 @@ def run_orders_to_silver(spark: SparkSession, source_dir: str, run_date: str = D
 
 
 def run_daily_silver_load(spark: SparkSession, source_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """The eight retail tables moved to silver, rows in and out per table.
+
+    Reads the source tables in ``source_dir``.
+    """
     store = SnapshotStore(spark, work_area(spark, "lake"))
     extract_tables(SourceTables(spark, source_dir).retail_tables(), store, run_date)
     return load_tables(store, run_date)
@@ -336,6 +344,10 @@ def run_orders_validation_gate(spark: SparkSession, source_dir: str, run_date: s
 
 
 def run_feed_to_bronze(spark: SparkSession, source_dir: str, start: str = FEED_START, end: str = FEED_END) -> DataFrame:
+    """Per requested day, the outcome of the feed and the landed reply.
+
+    Reads the source tables in ``source_dir``.
+    """
     store = SnapshotStore(spark, work_area(spark, "lake"))
     return feed_to_bronze(SourceTables(spark, source_dir).replies(), store, start, end, allow_empty=True)
 
@@ -354,6 +366,10 @@ def run_feed_to_silver(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_feed_backfill(spark: SparkSession, source_dir: str, start: str = FEED_START, end: str = FEED_END) -> DataFrame:
+    """Per day of a range, the feed outcome and the silver rows written.
+
+    Reads the source tables in ``source_dir``.
+    """
     store = SnapshotStore(spark, work_area(spark, "lake"))
     return feed_backfill(SourceTables(spark, source_dir).replies(), store, start, end)
 

@@ -259,16 +259,25 @@ def _tables(spark: SparkSession, source_dir: str):
 
 
 def run_films_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Films per category name, largest first; links to unknown categories form one NULL group.
+
+    Reads the source tables in ``source_dir``.
+    """
     src, categories = _tables(spark, source_dir)
     return films_per_category(src.raw("film_category"), categories)
 
 
 def run_top_actors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten actor names whose films were rented most (namesakes merge).
+
+    Reads the source tables in ``source_dir``.
+    """
     src = SourceTables(spark, source_dir)
     return top_actors(src.raw("rental"), src.raw("inventory"), src.raw("film_actor"), src.raw("actor"))
 
 
 def run_top_actors_by_id(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten actors, by id, whose films were rented most; from the source tables in ``source_dir``."""
     src = SourceTables(spark, source_dir)
     return top_actors(
         src.raw("rental"), src.raw("inventory"), src.raw("film_actor"), src.raw("actor"), by_id=True
@@ -281,22 +290,30 @@ def _spend_inputs(spark, source_dir):
 
 
 def run_top_category_by_payment_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The category with the most payments (a count, not money); from the source tables in ``source_dir``."""
     return top_category_by_payment_count(*_spend_inputs(spark, source_dir))
 
 
 def run_top_category_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The category on which the most money was spent; from the source tables in ``source_dir``."""
     return top_category_by_revenue(*_spend_inputs(spark, source_dir))
 
 
 def run_revenue_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every category by money spent, with its payment count; from the source tables in ``source_dir``."""
     return revenue_per_category(*_spend_inputs(spark, source_dir))
 
 
 def run_monthly_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Money and payments per category and UTC month of payment; from the source tables in ``source_dir``."""
     return monthly_category_revenue(*_spend_inputs(spark, source_dir))
 
 
 def run_top_actors_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten actors, by id, whose films brought in the most money.
+
+    Reads the source tables in ``source_dir``.
+    """
     src = SourceTables(spark, source_dir)
     return top_actors_by_revenue(
         src.raw("payment"), src.raw("rental"), src.raw("inventory"), src.raw("film_actor"), src.raw("actor")
@@ -304,6 +321,10 @@ def run_top_actors_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def run_rental_chain_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows each join of the rental reports loses to a NULL or unmatched key.
+
+    Reads the source tables in ``source_dir``.
+    """
     src, categories = _tables(spark, source_dir)
     tables = {name: src.raw(name) for name in ("payment", "rental", "inventory", "film_category", "film_actor", "actor")}
     tables["category"] = categories

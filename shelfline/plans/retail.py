@@ -198,55 +198,79 @@ def _dim_products(src: SourceTables) -> DataFrame:
 
 
 def run_orders_per_area(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines, orders and units per client area; from the source tables in ``source_dir``."""
     src = SourceTables(spark, source_dir)
     return orders_per_area(_facts(src), _dim_clients(src))
 
 
 def run_revenue_per_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines and exact revenue per product department; from the source tables in ``source_dir``."""
     src = SourceTables(spark, source_dir)
     return revenue_per_department(_facts(src), _dim_products(src))
 
 
 def run_orders_per_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines, stores and units per store type; from the source tables in ``source_dir``."""
     src = SourceTables(spark, source_dir)
     return orders_per_store_type(_facts(src), _dim_stores(src))
 
 
 def run_top_products_by_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten products with the most units ordered; from the source tables in ``source_dir``."""
     return top_products_by_quantity(_facts(SourceTables(spark, source_dir)))
 
 
 def run_top_clients_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten clients who spent the most; from the source tables in ``source_dir``."""
     return top_clients_by_revenue(_facts(SourceTables(spark, source_dir)))
 
 
 def run_daily_order_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines, orders, units and exact revenue per UTC order day.
+
+    Reads the source tables in ``source_dir``.
+    """
     return daily_order_volume(_facts(SourceTables(spark, source_dir)))
 
 
 def run_clients_per_area(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct clients per area in the clients dimension; from the source tables in ``source_dir``."""
     return clients_per_area(_dim_clients(SourceTables(spark, source_dir)))
 
 
 def run_stores_per_area_and_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct stores per area and store type; from the source tables in ``source_dir``."""
     return stores_per_area_and_type(_dim_stores(SourceTables(spark, source_dir)))
 
 
 def run_products_per_aisle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct products per department and aisle; from the source tables in ``source_dir``."""
     return products_per_aisle(_dim_products(SourceTables(spark, source_dir)))
 
 
 def run_stockout_days_per_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct out-of-stock product-days and products per department.
+
+    Reads the source tables in ``source_dir``.
+    """
     src = SourceTables(spark, source_dir)
     return stockout_days_per_department(feed_records(src.replies()), _dim_products(src))
 
 
 def run_stockouts_per_area(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct out-of-stock reports, products and stores per store area.
+
+    Reads the source tables in ``source_dir``.
+    """
     src = SourceTables(spark, source_dir)
     return stockouts_per_area(feed_records(src.replies()), _dim_stores(src))
 
 
 def run_orders_on_stockout_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product, order lines placed on a day the feed reported it out of stock.
+
+    Reads the source tables in ``source_dir``.
+    """
     src = SourceTables(spark, source_dir)
     return orders_on_stockout_days(_facts(src), feed_records(src.replies()))
 

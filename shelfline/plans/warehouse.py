@@ -197,12 +197,20 @@ def latest_landed_date(replies: DataFrame) -> str:
 
 
 def run_dim_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The clients dimension: each silver client with its area name.
+
+    Reads the source tables in ``source_dir``.
+    """
     src = SourceTables(spark, source_dir)
     gold = dim_clients(src.retail("clients").distinct(), src.code_table("location_areas").distinct())
     return published("dim_clients", gold)
 
 
 def run_dim_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stores dimension: each silver store with its area and store type names.
+
+    Reads the source tables in ``source_dir``.
+    """
     src = SourceTables(spark, source_dir)
     gold = dim_stores(
         src.retail("stores").distinct(),
@@ -213,6 +221,10 @@ def run_dim_stores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The products dimension: each silver product with its department and aisle names.
+
+    Reads the source tables in ``source_dir``.
+    """
     src = SourceTables(spark, source_dir)
     gold = dim_products(
         src.retail("products").distinct(),
@@ -223,6 +235,7 @@ def run_dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_facts_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The orders fact: distinct order lines, unchanged; from the source tables in ``source_dir``."""
     return facts_orders(SourceTables(spark, source_dir).retail("orders").distinct())
 
 
