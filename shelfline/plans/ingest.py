@@ -14,6 +14,7 @@ the write itself, not by a second scan.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -209,15 +210,21 @@ def feed_days_to_silver(
     start: str | None = None,
     end: str | None = None,
     rules: Mapping[str, Column] | None = None,
+    days: list[str] | None = None,
 ) -> DataFrame:
     """Parse, deduplicate and validate landed days into per-day silver snapshots.
 
-    The gate runs per day: a day that fails is not written, the others are.
-    Returns ``run_date, silver_rows`` for the days written and raises nothing.
+    ``start``/``end`` bound the days read; ``days`` (ISO dates) picks exact
+    days. The gate runs per day: a day that fails is not written, the others
+    are. Returns ``run_date, silver_rows`` for the days written and raises
+    nothing.
     """
+    bronze = read_bronze_feed(store, start, end)
+    if days is not None:
+        bronze = bronze.filter(F.col("run_date").isin([dt.date.fromisoformat(d) for d in days]))
     # Clustering by day satisfies the distinct's distribution, so the whole
     # job shuffles once and every day ends up in a single task.
-    parsed = feed.parse_records(read_bronze_feed(store, start, end), date_column="run_date")
+    parsed = feed.parse_records(bronze, date_column="run_date")
     records = parsed.repartition("run_date").distinct()
     records = records.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -251,8 +258,7 @@ def feed_backfill(replies: DataFrame, store: SnapshotStore, start: str, end: str
     report = feed_to_bronze(replies, store, start, end, allow_empty=True)
     landed_days = [r["request_date"] for r in report.filter(F.col("outcome") == feed.LANDED).collect()]
     if landed_days:
-        written = feed_days_to_silver(store, min(landed_days), max(landed_days))
-        written = written.filter(F.date_format("run_date", "yyyy-MM-dd").isin(landed_days))
+        written = feed_days_to_silver(store, min(landed_days), max(landed_days), days=landed_days)
     else:
         written = store.spark.createDataFrame([], "run_date DATE, silver_rows BIGINT")
     return report.join(
