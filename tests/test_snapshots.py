@@ -137,3 +137,33 @@ def test_landed_body_is_stored_unchanged(spark, scratch):
     store = SnapshotStore(spark, scratch)
     ingest.feed_to_bronze(replies, store, "2026-05-01", "2026-05-01")
     assert [r["body"] for r in ingest.read_bronze_feed(store).collect()] == [body]
+
+
+def test_feed_gate_holds_back_only_the_failing_day(spark, scratch):
+    t = dt.datetime(2026, 5, 9, tzinfo=dt.timezone.utc)
+    # Replies made up for the test: the second day reports a negative quantity.
+    replies = spark.createDataFrame(
+        [
+            (1, "2026-05-01", t, 200, '[{"product_id": 1, "qty_on_hand": 0}]'),
+            (2, "2026-05-02", t, 200, '[{"product_id": 2, "qty_on_hand": -4}]'),
+        ],
+        "reply_id BIGINT, request_date STRING, fetched_at TIMESTAMP, http_status INT, body STRING",
+    )
+    store = SnapshotStore(spark, scratch)
+    ingest.feed_to_bronze(replies, store, "2026-05-01", "2026-05-02")
+    written = ingest.feed_days_to_silver(store, rules={"stock_not_negative": spark_col("qty_on_hand") >= 0})
+    assert [(str(r[0]), r[1]) for r in written.collect()] == [("2026-05-01", 1)]
+    assert [str(r["run_date"]) for r in ingest.read_silver_feed(store).collect()] == ["2026-05-01"]
+
+
+def test_failing_table_is_not_loaded_and_the_others_are(spark, scratch):
+    store = SnapshotStore(spark, scratch)
+    good = spark.createDataFrame([(1, "Mall")], "store_type_id INT, type STRING")
+    bad = spark.createDataFrame([(None, "a")], "area_id INT, area STRING")
+    ingest.table_to_bronze(good, store, "store_types", "2026-01-02")
+    ingest.table_to_bronze(bad, store, "location_areas", "2026-01-02")
+    rules = {"location_areas": {"has_id": spark_col("area_id").isNotNull()}}
+    with pytest.raises(quality.GateFailed):
+        ingest.load_tables(store, "2026-01-02", tables=("store_types", "location_areas"), rules=rules)
+    assert rows_of(store.read_parquet(SILVER, "store_types", "2026-01-02")) == [(1, "Mall")]
+    assert not os.path.exists(store.path(SILVER, "location_areas", "2026-01-02"))
