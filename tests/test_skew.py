@@ -51,3 +51,21 @@ def test_large_inputs_are_partially_aggregated_before_shuffling(spark, data_dir)
     ):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "partial_" in plan
+
+
+def test_newest_version_under_a_flood_of_copies(spark):
+    # Made-up order lines: line (1, 1) is a third of all rows, in three versions.
+    rows = []
+    for i in range(900):
+        if i % 3 == 0:
+            rows.append((1, 1, i % 9 // 3, f"status-{i % 9 // 3}"))
+        else:
+            rows.append((100 + i, 1, 0, "paid"))
+    df = spark.createDataFrame(rows, "order_id BIGINT, line_no INT, version INT, status STRING")
+    newest = {}
+    for r in rows:
+        key = (r[0], r[1])
+        if key not in newest or r[2] > newest[key][2]:
+            newest[key] = r
+    got = rows_of(current.latest_versions(df.repartition(8), ["order_id", "line_no"], "version"))
+    assert sorted(got) == sorted(newest.values())
