@@ -183,6 +183,16 @@ def refresh(tables: Mapping[str, DataFrame], warehouse: Warehouse, staging: str)
     return spark.createDataFrame(counts, "table_name STRING, rows_written BIGINT")
 
 
+def publish(spark: SparkSession, name: str, df: DataFrame, warehouse: Warehouse | None = None) -> DataFrame:
+    """Replace warehouse table ``name`` with ``df`` and return the table as published.
+
+    Without a warehouse, a Parquet warehouse in a fresh work area is used.
+    """
+    target = warehouse or ParquetWarehouse(work_area(spark, "warehouse"))
+    target.replace(name, published(name, df))
+    return published(name, target.read(spark, name))
+
+
 # --- jobs over a folder of source tables --------------------------------------
 
 
@@ -203,7 +213,7 @@ def run_dim_clients(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     src = SourceTables(spark, source_dir)
     gold = dim_clients(src.retail("clients").distinct(), src.code_table("location_areas").distinct())
-    return published("dim_clients", gold)
+    return publish(spark, "dim_clients", gold)
 
 
 def run_dim_stores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -217,7 +227,7 @@ def run_dim_stores(spark: SparkSession, source_dir: str) -> DataFrame:
         src.code_table("store_types").distinct(),
         src.code_table("location_areas").distinct(),
     )
-    return published("dim_stores", gold)
+    return publish(spark, "dim_stores", gold)
 
 
 def run_dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -231,12 +241,12 @@ def run_dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
         src.code_table("aisles").distinct(),
         src.code_table("departments").distinct(),
     )
-    return published("dim_products", gold)
+    return publish(spark, "dim_products", gold)
 
 
 def run_facts_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """The orders fact: distinct order lines, unchanged; from the source tables in ``source_dir``."""
-    return facts_orders(SourceTables(spark, source_dir).retail("orders").distinct())
+    return publish(spark, "facts_orders", facts_orders(SourceTables(spark, source_dir).retail("orders").distinct()))
 
 
 def run_facts_out_of_stock(spark: SparkSession, source_dir: str, run_date: str | None = None) -> DataFrame:
@@ -249,7 +259,7 @@ def run_facts_out_of_stock(spark: SparkSession, source_dir: str, run_date: str |
     of_day = replies.filter(F.col("request_date") == F.lit(day))
     if landed_replies(of_day).isEmpty():
         raise FeedNotLanded({day: "not landed"})
-    return facts_out_of_stock(feed_records(of_day))
+    return publish(spark, "facts_out_of_stock", facts_out_of_stock(feed_records(of_day)))
 
 
 def run_warehouse_refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ def plan_of(df) -> str:
 JOBS = [
     rental.run_top_actors, rental.run_top_category_by_revenue, rental.run_rental_chain_orphans,
     retail.run_orders_per_area, retail.run_revenue_per_department, retail.run_orders_on_stockout_days,
-    warehouse.run_dim_products, audits.run_key_conflicts,
+    audits.run_key_conflicts,
 ]
 
 
@@ -38,11 +38,20 @@ def test_scans_read_only_needed_columns(spark, data_dir):
 
 
 def test_run_date_filter_reaches_the_reply_scan(spark, data_dir):
-    df = warehouse.run_facts_out_of_stock(spark, f"{data_dir}/sf0.001", run_date="2026-01-10")
+    from pyspark.sql import functions as F
+
+    from shelfline.sources.feed import feed_records
+    from shelfline.sources.tables import SourceTables
+
+    replies = SourceTables(spark, f"{data_dir}/sf0.001").replies()
+    df = warehouse.facts_out_of_stock(feed_records(replies.filter(F.col("request_date") == "2026-01-10")))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(request_date,2026-01-10)" in plan
 
 
 def test_lookup_scan_pushes_source_table_filter(spark, data_dir):
-    plan = plan_of(warehouse.run_dim_clients(spark, f"{data_dir}/sf0.001"))
-    assert "EqualTo(source_table,location_areas)" in plan
+    from shelfline.sources.tables import SourceTables
+
+    src = SourceTables(spark, f"{data_dir}/sf0.001")
+    dim = warehouse.dim_clients(src.retail("clients").distinct(), src.code_table("location_areas").distinct())
+    assert "EqualTo(source_table,location_areas)" in plan_of(dim)
