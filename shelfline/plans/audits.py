@@ -67,13 +67,22 @@ def dimension_orphans(silver: Mapping[str, DataFrame]) -> DataFrame:
     return out.select("dimension", "lookup", "key_value", "rows_dropped")
 
 
-def key_conflicts(silver: Mapping[str, DataFrame]) -> DataFrame:
+def key_conflicts(silver: Mapping[str, DataFrame], codes: DataFrame | None = None) -> DataFrame:
     """``table_name, id, line_no, versions`` for keys with two or more distinct rows.
 
     ``silver`` holds the distinct rows of each table named in :data:`TABLE_KEYS`.
-    A NULL key is a group of its own.
+    ``codes`` may instead carry every code table at once, as the distinct
+    ``source_table, code_id, label`` rows of ``lookups``: one scan and one
+    aggregation then cover them all. A NULL key is a group of its own.
     """
     parts = []
+    if codes is not None:
+        parts.append(
+            codes.groupBy(F.col("source_table").alias("table_name"), F.col("code_id").cast("bigint").alias("id"))
+            .agg(F.count(F.lit(1)).alias("versions"))
+            .filter(F.col("versions") > 1)
+            .select("table_name", "id", F.lit(None).cast("int").alias("line_no"), "versions")
+        )
     for table, (id_col, line_col) in TABLE_KEYS.items():
         if table not in silver:
             continue
@@ -184,8 +193,14 @@ def run_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     Reads the source tables in ``source_dir``.
     """
     src = SourceTables(spark, source_dir)
-    silver = _silver(src, ("orders", "clients", "products", "stores", *CODE_TABLES))
-    return key_conflicts(silver)
+    silver = _silver(src, ("orders", "clients", "products", "stores"))
+    codes = (
+        src.raw("lookups")
+        .filter(F.col("source_table").isin(*CODE_TABLES))
+        .select("source_table", "code_id", "label")
+        .distinct()
+    )
+    return key_conflicts(silver, codes)
 
 
 # --- results stated in SQL ----------------------------------------------------------
