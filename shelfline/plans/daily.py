@@ -8,10 +8,10 @@ so no warehouse table changes.
 
 Every step overwrites its own day, so restarting a stopped or failed run for
 the same date, once or many times, ends in the state of one clean run. Each
-step also records, under ``<lake>/_runs/run_date=<day>/``, that it started
-and that it finished (with its report); a run started with ``resume=True``
-skips the steps that already finished, so a failure while publishing does
-not cost another copy of every source table.
+step's state (started, or finished with its report) is recorded in one small
+table under ``<lake>/_runs/run_date=<day>/``; a run started with
+``resume=True`` skips the steps that already finished, so a failure while
+publishing does not cost another copy of every source table.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from shelfline.session import work_area
 from shelfline.sources.tables import RETAIL_SCHEMAS, SourceTables
 
 REPORT_DDL = "layer STRING, table_name STRING, row_count BIGINT"
-MARKER_DDL = "state STRING, layer STRING, table_name STRING, row_count BIGINT"
+MARKER_DDL = "step STRING, state STRING, layer STRING, table_name STRING, row_count BIGINT"
 
 StepHook = Callable[[str], None]
 Rows = list[tuple[str, str, int]]
@@ -62,29 +62,35 @@ def _gold(src: SourceTables, store: SnapshotStore, warehouse: wh.Warehouse, run_
 STEPS = (("bronze", _bronze), ("silver", _silver), ("gold", _gold))
 
 
-def _marker_path(store: SnapshotStore, run_date: str, step: str) -> str:
-    return f"{store.root}/_runs/run_date={run_date}/{step}"
+def _marker_path(store: SnapshotStore, run_date: str) -> str:
+    return f"{store.root}/_runs/run_date={run_date}"
 
 
-def _mark(store: SnapshotStore, run_date: str, step: str, state: str, rows: Rows) -> None:
-    """Record a step's state (and, once done, its report) for this run date."""
-    marks = [(state, *row) for row in rows] or [(state, None, None, None)]
-    store.spark.createDataFrame(marks, MARKER_DDL).coalesce(1).write.mode("overwrite").json(
-        _marker_path(store, run_date, step)
+def _save_marks(store: SnapshotStore, run_date: str, marks: dict[str, tuple[str, Rows]]) -> None:
+    """Replace the day's step states: step -> (``started`` or ``done``, report rows)."""
+    rows = [
+        (step, state, *row) for step, (state, report) in marks.items() for row in (report or [(None, None, None)])
+    ]
+    store.spark.createDataFrame(rows, MARKER_DDL).coalesce(1).write.mode("overwrite").json(
+        _marker_path(store, run_date)
     )
 
 
-def _finished(store: SnapshotStore, run_date: str, step: str) -> Rows | None:
-    """The report of a step that finished for this run date, or None."""
+def _load_marks(store: SnapshotStore, run_date: str) -> dict[str, tuple[str, Rows]]:
+    """The day's recorded step states; empty when the day never ran."""
     try:
-        marks = store.spark.read.schema(MARKER_DDL).json(_marker_path(store, run_date, step)).collect()
+        rows = store.spark.read.schema(MARKER_DDL).json(_marker_path(store, run_date)).collect()
     except AnalysisException as missing:
         if "PATH_NOT_FOUND" not in str(missing):
             raise
-        return None
-    if not marks or any(m["state"] != "done" for m in marks):
-        return None
-    return [(m["layer"], m["table_name"], m["row_count"]) for m in marks if m["layer"] is not None]
+        return {}
+    marks: dict[str, tuple[str, Rows]] = {}
+    for r in rows:
+        state, report = marks.get(r["step"], (r["state"], []))
+        if r["layer"] is not None:
+            report.append((r["layer"], r["table_name"], r["row_count"]))
+        marks[r["step"]] = (state, report)
+    return marks
 
 
 def run_day(
@@ -107,20 +113,21 @@ def run_day(
     """
     hook = on_step or (lambda step: None)
     run_date = iso(run_date)
-    rows: Rows = []
+    recorded = _load_marks(store, run_date) if resume else {}
+    finished: dict[str, tuple[str, Rows]] = {}
     skipping = resume
     for name, step in STEPS:
-        if skipping:
-            done = _finished(store, run_date, name)
-            if done is not None:
-                rows += done
-                continue
-            skipping = False
-        _mark(store, run_date, name, "started", [])
+        if skipping and recorded.get(name, ("", []))[0] == "done":
+            finished[name] = recorded[name]
+            continue
+        skipping = False
+        # Recording this step as started also drops any later step of an earlier run.
+        _save_marks(store, run_date, {**finished, name: ("started", [])})
         hook(name)
-        report = step(src, store, warehouse, run_date)
-        _mark(store, run_date, name, "done", report)
-        rows += report
+        finished[name] = ("done", step(src, store, warehouse, run_date))
+    if len(finished) != len(recorded) or any(recorded.get(n) != m for n, m in finished.items()):
+        _save_marks(store, run_date, finished)
+    rows = [row for _, report in finished.values() for row in report]
     return store.spark.createDataFrame(rows, REPORT_DDL)
 
 
