@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from shelfline.llm.ngrams import rolling_hashes
 from shelfline.llm.tables import documents
 
 SYMBOLS = "#*$%&|<>"
@@ -64,17 +65,6 @@ def exact_triples(numbers: np.ndarray) -> np.ndarray:
     return pairs * size + numbers[2:]
 
 
-def rolling_hashes(numbers: np.ndarray, length: int) -> np.ndarray:
-    """The 64-bit polynomial hash of each window of ``length`` words."""
-    base, mixed = np.uint64(0x9E3779B97F4A7C15), (numbers + 1).astype(np.uint64) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed ^= mixed >> np.uint64(31)
-    windows = len(mixed) - length + 1
-    total = np.zeros(windows, dtype=np.uint64)
-    for i in range(length):
-        total = total * base + mixed[i : i + windows]
-    return total
-
-
 def covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
     """Which of ``size`` words lie in a window of ``length`` words at one of ``starts``."""
     steps = np.zeros(size + 1, dtype=np.int64)
