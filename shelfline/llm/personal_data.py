@@ -7,9 +7,7 @@ international phone numbers count as soon as they are valid. Bank accounts and
 US social security numbers are added if their score reaches ``MIN_SCORE``.
 
 Spans are found from left to right without overlap within a kind, and given in
-code points, end exclusive. A text is split by the pattern as well as searched
-for it, and running sums over the pieces give the positions, so the work stays
-linear in a text's length.
+code points, end exclusive.
 
 Results by case: a NULL or empty text has no spans; repeated rows give equal
 rows; an empty table gives an empty result; only ``doc_id`` and ``text`` are
@@ -20,14 +18,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.llm.matches import pattern_matches
 from shelfline.llm.tables import documents
 
 MIN_SCORE = 0.5
 CONTEXT_SCORE = 0.35
-CONTEXT_CHARS = 60
 
 
 @dataclass(frozen=True)
@@ -89,40 +87,17 @@ def confirmed(kind: Column, value: Column) -> Column:
     )
 
 
-def _proposed(kind: Kind, number: int) -> Column:
-    """The matches of a kind, each with the length and the end of the text before it."""
-    pieces = F.split("text", kind.pattern, -1)
-    found = F.regexp_extract_all("text", F.lit(kind.pattern), F.lit(0))
-    return F.transform(
-        F.arrays_zip(pieces.alias("before"), found.alias("value")),
-        lambda pair, i: F.struct(
-            F.lit(number).alias("kind"),
-            i.alias("position"),
-            F.length(pair["before"]).alias("gap"),
-            pair["value"].alias("value"),
-            F.lower(F.right(pair["before"], F.lit(CONTEXT_CHARS))).alias("context"),
-        ),
-    )
-
-
 def personal_spans(docs: DataFrame) -> DataFrame:
     """``(row, doc_id, kind, start, end, score)`` of every span; a row of ``docs`` without any has one with NULL kind."""
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    proposals = F.concat(*(_proposed(kind, i) for i, kind in enumerate(KINDS)))
-    matches = F.filter(proposals, lambda m: m["value"].isNotNull())
-    found = rows.select("row", "doc_id", F.explode_outer(matches).alias("m")).select("row", "doc_id", "m.*")
-    so_far = Window.partitionBy("row", "kind").orderBy("position")
-    size = F.length("value")
-    end = F.sum(F.col("gap") + size).over(so_far)
+    found = pattern_matches(docs.select("doc_id", "text"), [kind.pattern for kind in KINDS])
     name, score, words = (
-        F.element_at(F.array(*(F.lit(getattr(k, field)) for k in KINDS)), F.col("kind") + 1)
+        F.element_at(F.array(*(F.lit(getattr(k, field)) for k in KINDS)), F.col("pattern") + 1)
         for field in ("name", "score", "context")
     )
     near = F.when(F.regexp_like("context", words), CONTEXT_SCORE).otherwise(0.0)
-    placed = found.withColumns({"end": end, "score": score + near, "name": name})
+    placed = found.withColumns({"score": score + near, "name": name})
     valid = confirmed(F.col("name"), F.col("value")) & (F.col("name").isin(BASE) | (F.col("score") >= MIN_SCORE))
-    kind = F.when(valid, F.col("kind"))
-    return placed.select("row", "doc_id", kind.alias("kind"), (F.col("end") - size).alias("start"), "end", "score")
+    return placed.select("row", "doc_id", F.when(valid, F.col("pattern")).alias("kind"), "start", "end", "score")
 
 
 def personal_data_report(docs: DataFrame) -> DataFrame:
