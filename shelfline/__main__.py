@@ -7,8 +7,9 @@ Examples::
     python -m shelfline backfill --source /exports --lake /lake --start 2026-01-01 --end 2026-03-31
     python -m shelfline report top_actors --source /exports
 
-The warehouse password is read from the ``SHELFLINE_WAREHOUSE_PASSWORD``
-environment variable, never from the command line.
+Passwords are read from the environment variables ``SHELFLINE_WAREHOUSE_PASSWORD``,
+``SHELFLINE_DATABASE_PASSWORD`` and ``SHELFLINE_API_PASSWORD``, never from the
+command line.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from shelfline.operators.snapshots import SnapshotStore
 from shelfline.plans import audits, current, daily, ingest, rental, retail
 from shelfline.plans import warehouse as wh
 from shelfline.session import build_session
+from shelfline.sources.jdbc import JdbcTables
 from shelfline.sources.tables import SourceTables
 
 # Reports that read only the source tables, by name.
@@ -68,12 +70,50 @@ def _warehouse(args) -> wh.Warehouse:
     return wh.ParquetWarehouse(args.warehouse_path or f"{args.lake.rstrip('/')}/gold")
 
 
+def _add_sources(command: argparse.ArgumentParser) -> None:
+    """Where the tables and the feed come from: exports, or the live database and API."""
+    command.add_argument("--source", help="folder of <table>.parquet source exports")
+    command.add_argument("--database-url", help="read the retail tables from this JDBC database instead")
+    command.add_argument("--database-user")
+    command.add_argument("--database-driver")
+    command.add_argument("--table", action="append", default=[], metavar="NAME=SOURCE", help="a table's name in the source")
+    command.add_argument("--api-url", help="ask this API for the feed instead of reading recorded replies")
+    command.add_argument("--api-user")
+    command.add_argument("--api-auth-endpoint", default="auth")
+    command.add_argument("--api-data-endpoint", default="out_of_stock")
+
+
+def _sources(spark, args, start: str, end: str) -> SourceTables:
+    reader, feed = None, None
+    if args.database_url:
+        props = {"user": args.database_user or "", "password": os.environ.get("SHELFLINE_DATABASE_PASSWORD", "")}
+        if args.database_driver:
+            props["driver"] = args.database_driver
+        reader = JdbcTables(spark, args.database_url, props).read
+    if args.api_url:
+        options = {
+            "base_url": args.api_url,
+            "username": args.api_user or "",
+            "password": os.environ.get("SHELFLINE_API_PASSWORD", ""),
+            "auth_endpoint": args.api_auth_endpoint,
+            "data_endpoint": args.api_data_endpoint,
+        }
+        feed = ingest.live_feed(SnapshotStore(spark, args.lake), start, end, options)
+    names = dict(item.split("=", 1) for item in args.table)
+    return SourceTables(spark, args.source, reader, names, feed)
+
+
+def _print(df) -> None:
+    """All rows of a report."""
+    df.show(max(df.count(), 1), False)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="shelfline", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
 
     day = sub.add_parser("day", help="land, load and publish one run date")
-    day.add_argument("--source", required=True, help="folder of <table>.parquet source exports")
+    _add_sources(day)
     day.add_argument("--lake", required=True, help="root of the bronze and silver snapshots")
     day.add_argument("--run-date", required=True)
     day.add_argument("--warehouse-url")
@@ -83,7 +123,7 @@ def main(argv: list[str] | None = None) -> int:
     day.add_argument("--warehouse-path", help="publish as Parquet folders under this path")
 
     backfill = sub.add_parser("backfill", help="land and load the feed for a range of dates")
-    backfill.add_argument("--source", required=True)
+    _add_sources(backfill)
     backfill.add_argument("--lake", required=True)
     backfill.add_argument("--start", required=True)
     backfill.add_argument("--end", required=True)
@@ -91,7 +131,7 @@ def main(argv: list[str] | None = None) -> int:
     report = sub.add_parser("report", help="print one report")
     report.add_argument("name", choices=sorted(REPORTS))
     report.add_argument("--source", required=True)
-    report.add_argument("--rows", type=int, default=100)
+    report.add_argument("--rows", type=int, help="print at most this many rows")
 
     args = parser.parse_args(argv)
     spark = build_session()
@@ -105,13 +145,14 @@ def main(argv: list[str] | None = None) -> int:
 
 def _run(spark, args) -> None:
     if args.command == "day":
-        src = SourceTables(spark, args.source)
-        daily.run_day(src, SnapshotStore(spark, args.lake), _warehouse(args), args.run_date).show(50, False)
+        src = _sources(spark, args, args.run_date, args.run_date)
+        _print(daily.run_day(src, SnapshotStore(spark, args.lake), _warehouse(args), args.run_date))
     elif args.command == "backfill":
-        replies = SourceTables(spark, args.source).replies()
-        ingest.feed_backfill(replies, SnapshotStore(spark, args.lake), args.start, args.end).show(400, False)
+        replies = _sources(spark, args, args.start, args.end).replies()
+        _print(ingest.feed_backfill(replies, SnapshotStore(spark, args.lake), args.start, args.end))
     else:
-        REPORTS[args.name](spark, args.source).show(args.rows, False)
+        found = REPORTS[args.name](spark, args.source)
+        _print(found.limit(args.rows) if args.rows else found)
 
 
 if __name__ == "__main__":

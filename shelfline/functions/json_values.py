@@ -8,11 +8,11 @@ and a JSON number with a fraction stay distinguishable.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A string of ASCII digits, the only text accepted as an identifier.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"\A[0-9]+\z"
 
 # Largest decimal precision a 64-bit integer can need; wider scale-0 decimals
 # come from integers written without fraction that do not fit in a BIGINT.
@@ -73,20 +73,23 @@ def member(obj: Column, key: str) -> Column:
 
 
 def json_array_size(text: Column) -> Column:
-    """Number of elements of a JSON array document, without building it.
+    """Number of elements of a JSON array document, without building it; NULL for any other text.
 
-    NULL when the text is not valid JSON, is not an array, or carries anything
-    but whitespace after the closing bracket.
+    The counter stops at the end of the first value, so the text is also read
+    inside an array, where it must be the only element, and inside an object,
+    where it must leave exactly one key. Text after the array breaks one of
+    the two. The size of the document does not matter.
     """
-    return F.when(text.rlike(r"\]\s*$"), F.json_array_length(text))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    closed = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))) == F.array(F.lit("v"))
+    return F.when(alone & closed, F.json_array_length(text))
 
 
 def json_array(text: Column) -> Column:
-    """The elements of a JSON array document, as variants.
+    """The elements of a valid JSON array document, as variants."""
+    return F.from_json(text, "array<variant>")
 
-    NULL when the text is not valid JSON, is not an array, or carries anything
-    but whitespace after the closing bracket.
-    """
-    parsed = F.try_parse_json(text)
-    elements = F.try_variant_get(parsed, "$", "array<variant>")
-    return F.when(text.rlike(r"\]\s*$"), elements)
+
+def keep_last_of_repeated_keys(spark: SparkSession) -> None:
+    """Read objects with a repeated key as most JSON readers do, instead of refusing them."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

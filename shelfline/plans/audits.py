@@ -167,8 +167,9 @@ def _silver(src: SourceTables, names) -> dict[str, DataFrame]:
 def run_dimension_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Base rows the dimensions drop, per missing lookup key; from the source tables in ``source_dir``."""
     src = SourceTables(spark, source_dir)
-    names = ("clients", "stores", "products", "location_areas", "store_types", "aisles", "departments")
-    return dimension_orphans(_silver(src, names))
+    names = ("stores", "products", "location_areas", "store_types", "aisles", "departments")
+    clients = src.distinct_versions("clients", "location_area_id")
+    return dimension_orphans({"clients": clients, **_silver(src, names)})
 
 
 def run_feed_date_quality(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -184,7 +185,7 @@ def run_late_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Reads the source tables in ``source_dir``.
     """
-    return late_order_lines(SourceTables(spark, source_dir).retail("orders").distinct())
+    return late_order_lines(SourceTables(spark, source_dir).distinct_versions("orders", "order_ts"))
 
 
 def run_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -193,7 +194,8 @@ def run_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     Reads the source tables in ``source_dir``.
     """
     src = SourceTables(spark, source_dir)
-    silver = _silver(src, ("orders", "clients", "products", "stores"))
+    versions = {name: src.distinct_versions(name) for name in ("orders", "clients")}
+    silver = versions | _silver(src, ("products", "stores"))
     codes = (
         src.raw("lookups")
         .filter(F.col("source_table").isin(*CODE_TABLES))

@@ -36,8 +36,9 @@ Rows = list[tuple[str, str, int]]
 
 
 def _bronze(src: SourceTables, store: SnapshotStore, warehouse: wh.Warehouse, run_date: str) -> Rows:
-    tables = ingest.extract_tables(src.retail_tables(), store, run_date)
+    # The feed comes first: without it the day ends before any table is copied.
     feed = ingest.feed_to_bronze(src.replies(), store, run_date, run_date)
+    tables = ingest.extract_tables(src.retail_tables(), store, run_date)
     return [("bronze", r["table_name"], r["rows_landed"]) for r in tables.collect()] + [
         ("bronze", ingest.FEED_TABLE, r["records"]) for r in feed.collect()
     ]
@@ -140,29 +141,45 @@ def run_daily_etl_run(spark: SparkSession, source_dir: str, run_date: str | None
 
 
 class StoppedRun(Exception):
-    """A run stopped on purpose before one of its steps."""
+    """A run stopped on purpose."""
 
 
-def _failing_mid_write(df: DataFrame) -> DataFrame:
-    """``df`` whose first partition fails while it is being written."""
-    return df.withColumn(
-        "_stop", F.when(F.spark_partition_id() == 0, F.raise_error(F.lit("stopped inside a write")))
-    ).drop("_stop")
+STOP_MESSAGE = "stopped inside a write"
 
 
-def run_rerun_after_failure(spark: SparkSession, source_dir: str, run_date: str | None = None) -> DataFrame:
+def _write_half(df: DataFrame, write: Callable[[DataFrame], object]) -> None:
+    """Let ``write`` fail after some of its tasks have written their rows."""
+    fails = F.when(F.spark_partition_id() == 1, F.raise_error(F.lit(STOP_MESSAGE)).cast("boolean")).otherwise(True)
+    try:
+        write(df.repartition(4).filter(fails))
+    except Exception as stopped:
+        if STOP_MESSAGE not in str(stopped):
+            raise
+        raise StoppedRun(STOP_MESSAGE) from stopped
+    raise AssertionError("the write was meant to fail")
+
+
+class _StoppingWarehouse(wh.Warehouse):
+    """A warehouse that fails while it replaces its third table."""
+
+    def __init__(self, target: wh.Warehouse):
+        self.target, self.replaced = target, 0
+
+    def replace(self, name: str, df: DataFrame) -> None:
+        self.replaced += 1
+        if self.replaced == 3:
+            _write_half(df, lambda half: self.target.replace(name, half))
+        self.target.replace(name, df)
+
+
+def run_with_stops(src: SourceTables, store: SnapshotStore, warehouse: wh.Warehouse, run_date: str) -> DataFrame:
     """Stop a day's run at several points, resuming it every time, then finish it.
 
     The attempts stop before silver, inside silver (while the orders table is
-    half written), and before gold; the final attempt runs to the end over the
-    same lake and warehouse. Finished steps are not run again. The report,
-    and every snapshot and table, equal those of one uninterrupted run.
+    half written), before gold, and inside gold (while the third table is half
+    replaced). Finished steps are not run again. The report, and every
+    snapshot and table, equal those of one uninterrupted run.
     """
-    src = SourceTables(spark, source_dir)
-    run_date = run_date or wh.latest_landed_date(src.replies())
-    root = work_area(spark, "rerun")
-    store = SnapshotStore(spark, f"{root}/lake")
-    gold = wh.ParquetWarehouse(f"{root}/gold")
 
     def stop_before(at: str) -> StepHook:
         def hook(step: str) -> None:
@@ -174,16 +191,27 @@ def run_rerun_after_failure(spark: SparkSession, source_dir: str, run_date: str
     def crash_inside_silver(step: str) -> None:
         if step == "silver":
             bronze = store.read_csv(BRONZE, "orders", run_date, RETAIL_SCHEMAS["orders"])
-            try:
-                store.write_parquet(_failing_mid_write(bronze.distinct()), SILVER, "orders", run_date)
-            except Exception:
-                pass
-            raise StoppedRun("silver")
+            _write_half(bronze, lambda half: store.write_parquet(half, SILVER, "orders", run_date))
 
-    for attempt, hook in enumerate((stop_before("silver"), crash_inside_silver, stop_before("gold"))):
+    attempts = [
+        (stop_before("silver"), warehouse),
+        (crash_inside_silver, warehouse),
+        (stop_before("gold"), warehouse),
+        (None, _StoppingWarehouse(warehouse)),
+    ]
+    for number, (hook, target) in enumerate(attempts):
         try:
-            run_day(src, store, gold, run_date, on_step=hook, resume=attempt > 0)
+            run_day(src, store, target, run_date, on_step=hook, resume=number > 0)
         except StoppedRun:
-            pass
-    report = run_day(src, store, gold, run_date, resume=True)
-    return report.orderBy(F.col("layer"), F.col("table_name"))
+            continue
+        raise AssertionError("the run was meant to stop")
+    return run_day(src, store, warehouse, run_date, resume=True)
+
+
+def run_rerun_after_failure(spark: SparkSession, source_dir: str, run_date: str | None = None) -> DataFrame:
+    """A day stopped at several points and resumed each time: rows per layer and table at its end."""
+    src = SourceTables(spark, source_dir)
+    run_date = run_date or wh.latest_landed_date(src.replies())
+    root = work_area(spark, "rerun")
+    report = run_with_stops(src, SnapshotStore(spark, f"{root}/lake"), wh.ParquetWarehouse(f"{root}/gold"), run_date)
+    return report.orderBy("layer", "table_name")

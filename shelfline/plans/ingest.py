@@ -15,8 +15,10 @@ the write itself, not by a second scan.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -105,18 +107,21 @@ def load_tables(
     tables: tuple[str, ...] = RETAIL_TABLES,
     rules: Mapping[str, Mapping[str, Column]] | None = None,
     parallel: int = PARALLEL_TABLES,
+    schemas: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Move each table's bronze snapshot to silver; ``table_name, rows_in, rows_out``.
 
+    ``schemas`` declares the columns of tables beyond the retail ones.
+
     A table that fails its gate is not written; the others still are, and the
     first failure is raised once all tables have been tried.
     """
-    rules = rules or {}
+    rules, schemas = rules or {}, schemas or {}
     errors: list[Exception] = []
 
     def load(name: str):
         try:
-            return table_to_silver(store, name, run_date, rules=rules.get(name))
+            return table_to_silver(store, name, run_date, schemas.get(name), rules.get(name))
         except quality.GateFailed as exc:
             errors.append(exc)
             return None
@@ -153,7 +158,7 @@ def feed_to_bronze(
         F.col("request_date").try_cast("date").alias("run_date"), F.col("body").alias("value")
     )
     store.write_days(landed.select("value", "run_date"), BRONZE, FEED_TABLE, fmt="text")
-    out =store.spark.createDataFrame(rows, "request_date STRING, outcome STRING, reply_id BIGINT, records BIGINT")
+    out = store.spark.createDataFrame(rows, "request_date STRING, outcome STRING, reply_id BIGINT, records BIGINT")
     failed = {r["request_date"]: r["outcome"] for r in rows if r["outcome"] != feed.LANDED}
     if failed and not allow_empty:
         raise FeedNotLanded(failed)
@@ -169,8 +174,8 @@ def fetch_replies(store: SnapshotStore, start: str, end: str, api_options: Mappi
     The API is read once, through :class:`shelfline.sources.rest.OutOfStockApi`,
     and its replies are written before anything else uses them, so later
     steps never fetch again. The log under ``<root>/replies`` only grows:
-    each fetch is a new reply, and the latest landable one of a day wins
-    downstream. Returns the whole log.
+    each fetch is a new reply in a folder of its own, and the latest landable
+    one of a day wins downstream. Returns the replies of this fetch.
     """
     from shelfline.sources.rest import OutOfStockApi
 
@@ -179,13 +184,21 @@ def fetch_replies(store: SnapshotStore, start: str, end: str, api_options: Mappi
     fetched = spark.read.format(OutOfStockApi.name()).options(**api_options).option("start", iso(start)).option(
         "end", iso(end)
     ).load()
-    fetched.write.mode("append").parquet(f"{store.root}/{REPLY_LOG}")
-    return read_reply_log(store)
+    folder = f"{store.root}/{REPLY_LOG}/fetch={uuid.uuid4().hex}"
+    fetched.write.parquet(folder)
+    return spark.read.schema(feed.REPLY_DDL).parquet(folder)
+
+
+def live_feed(
+    store: SnapshotStore, start: str, end: str, api_options: Mapping[str, str]
+) -> Callable[[], DataFrame]:
+    """The API as the feed of :class:`SourceTables`: asked at the first use, and only once."""
+    return cache(lambda: fetch_replies(store, start, end, api_options))
 
 
 def read_reply_log(store: SnapshotStore) -> DataFrame:
     """Every reply fetched so far, as rows of the recorded reply table."""
-    return store.spark.read.schema(feed.REPLY_DDL).parquet(f"{store.root}/{REPLY_LOG}")
+    return store.spark.read.schema(feed.REPLY_DDL).parquet(f"{store.root}/{REPLY_LOG}").drop("fetch")
 
 
 def read_bronze_feed(store: SnapshotStore, start: str | None = None, end: str | None = None) -> DataFrame:
@@ -383,9 +396,9 @@ def run_feed_backfill(spark: SparkSession, source_dir: str, start: str = FEED_ST
 def run_feed_history_window(
     spark: SparkSession, source_dir: str, start: str = "2026-03-01", end: str = "2026-03-31"
 ) -> DataFrame:
-    """Backfill the whole feed history, then read back only the window's days."""
+    """Load the window's days of the feed and read them back."""
     store = SnapshotStore(spark, work_area(spark, "lake"))
-    feed_backfill(SourceTables(spark, source_dir).replies(), store, FEED_START, FEED_END)
+    feed_backfill(SourceTables(spark, source_dir).replies(), store, start, end)
     return read_silver_feed(store, start, end)
 
 

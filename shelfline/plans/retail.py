@@ -173,12 +173,13 @@ def orders_on_stockout_days(facts: DataFrame, feed: DataFrame) -> DataFrame:
 # --- jobs over a folder of source tables ------------------------------------------
 
 
-def _facts(src: SourceTables) -> DataFrame:
-    return wh.facts_orders(src.retail("orders").distinct())
+def _facts(src: SourceTables, *columns: str) -> DataFrame:
+    """The distinct order lines with only the columns a report uses."""
+    return wh.facts_orders(src.distinct_versions("orders", *columns))
 
 
 def _dim_clients(src: SourceTables) -> DataFrame:
-    return wh.dim_clients(src.retail("clients").distinct(), src.code_table("location_areas").distinct())
+    return wh.dim_clients(src.distinct_versions("clients", "fullname", "location_area_id"), src.code_table("location_areas").distinct())
 
 
 def _dim_stores(src: SourceTables) -> DataFrame:
@@ -200,29 +201,29 @@ def _dim_products(src: SourceTables) -> DataFrame:
 def run_orders_per_area(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines, orders and units per client area; from the source tables in ``source_dir``."""
     src = SourceTables(spark, source_dir)
-    return orders_per_area(_facts(src), _dim_clients(src))
+    return orders_per_area(_facts(src, "client_id", "quantity", "unit_price"), _dim_clients(src))
 
 
 def run_revenue_per_department(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines and exact revenue per product department; from the source tables in ``source_dir``."""
     src = SourceTables(spark, source_dir)
-    return revenue_per_department(_facts(src), _dim_products(src))
+    return revenue_per_department(_facts(src, "product_id", "quantity", "unit_price"), _dim_products(src))
 
 
 def run_orders_per_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines, stores and units per store type; from the source tables in ``source_dir``."""
     src = SourceTables(spark, source_dir)
-    return orders_per_store_type(_facts(src), _dim_stores(src))
+    return orders_per_store_type(_facts(src, "store_id", "quantity", "unit_price"), _dim_stores(src))
 
 
 def run_top_products_by_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten products with the most units ordered; from the source tables in ``source_dir``."""
-    return top_products_by_quantity(_facts(SourceTables(spark, source_dir)))
+    return top_products_by_quantity(_facts(SourceTables(spark, source_dir), "product_id", "quantity", "unit_price"))
 
 
 def run_top_clients_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten clients who spent the most; from the source tables in ``source_dir``."""
-    return top_clients_by_revenue(_facts(SourceTables(spark, source_dir)))
+    return top_clients_by_revenue(_facts(SourceTables(spark, source_dir), "client_id", "quantity", "unit_price"))
 
 
 def run_daily_order_volume(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -230,7 +231,7 @@ def run_daily_order_volume(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Reads the source tables in ``source_dir``.
     """
-    return daily_order_volume(_facts(SourceTables(spark, source_dir)))
+    return daily_order_volume(_facts(SourceTables(spark, source_dir), "order_ts", "quantity", "unit_price"))
 
 
 def run_clients_per_area(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -272,7 +273,7 @@ def run_orders_on_stockout_days(spark: SparkSession, source_dir: str) -> DataFra
     Reads the source tables in ``source_dir``.
     """
     src = SourceTables(spark, source_dir)
-    return orders_on_stockout_days(_facts(src), feed_records(src.replies()))
+    return orders_on_stockout_days(_facts(src, "product_id", "quantity", "order_ts"), feed_records(src.replies()))
 
 
 # --- results stated in SQL ----------------------------------------------------------

@@ -10,22 +10,23 @@ broadcast hash joins without a shuffle of the base table; if a code table
 ever outgrows the broadcast threshold, the planner falls back to a
 sort-merge join on its own. No broadcast is forced.
 
-A refresh computes and stages all five tables before it replaces the first
-one, then replaces them in a fixed order. A failure while publishing
+A refresh computes all five tables before it replaces the first one, then replaces them in a fixed order. A failure while publishing
 leaves a mix of old and new tables; rerunning the refresh repairs it.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shelfline.session import work_area
-from shelfline.sources.feed import feed_records
+from shelfline.session import remove_folder, work_area
+from shelfline.sources.feed import SUPPLIER_DDL, feed_records
 from shelfline.sources.tables import SourceTables
 
 GOLD_TABLES = ("dim_clients", "dim_stores", "dim_products", "facts_out_of_stock", "facts_orders")
@@ -94,6 +95,9 @@ def build_gold(silver: Mapping[str, DataFrame], feed_day: DataFrame) -> dict[str
 class Warehouse:
     """Where gold tables are published; ``replace`` swaps a whole table."""
 
+    def check(self, tables: Mapping[str, DataFrame]) -> None:
+        """Raise an error if some table cannot be stored here; called before the first replace."""
+
     def replace(self, name: str, df: DataFrame) -> None:
         raise NotImplementedError
 
@@ -133,7 +137,9 @@ class JdbcWarehouse(Warehouse):
 
     ``properties`` carries the driver, user and password. ``truncate`` keeps
     the table's definition, indexes and grants on overwrite; ``write_partitions``
-    caps the number of concurrent connections.
+    caps the number of concurrent connections. Relational columns are scalar, so
+    the supplier of an out-of-stock record is stored as JSON text and read back
+    as the record it was; a NULL supplier stays NULL.
     """
 
     url: str
@@ -142,8 +148,25 @@ class JdbcWarehouse(Warehouse):
     batch_size: int = 10000
     write_partitions: int | None = None
 
+    def stored(self, df: DataFrame) -> DataFrame:
+        """``df`` with its records as JSON text."""
+        keep_nulls = {"ignoreNullFields": "false"}
+        records = [f.name for f in df.schema.fields if isinstance(f.dataType, StructType)]
+        return df.withColumns({name: F.to_json(name, keep_nulls) for name in records})
+
+    def check(self, tables: Mapping[str, DataFrame]) -> None:
+        for name, df in tables.items():
+            jvm = df.sparkSession._jvm
+            dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+            types = jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils
+            for column in self.stored(df)._jdf.schema().fields():
+                kind = column.dataType()
+                if dialect.getJDBCType(kind).isEmpty() and types.getCommonJDBCType(kind).isEmpty():
+                    raise TypeError(f"{name}.{column.name()}: the warehouse has no type for {kind.simpleString()}")
+
     def replace(self, name: str, df: DataFrame) -> None:
-        out = df.coalesce(self.write_partitions) if self.write_partitions else df
+        out = self.stored(df)
+        out = out.coalesce(self.write_partitions) if self.write_partitions else out
         (
             out.write.mode("overwrite")
             .option("truncate", str(self.truncate).lower())
@@ -152,34 +175,40 @@ class JdbcWarehouse(Warehouse):
         )
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.jdbc(self.url, name, properties=dict(self.properties))
+        df = spark.read.jdbc(self.url, name, properties=dict(self.properties))
+        return df.withColumn("supplier", F.from_json("supplier", SUPPLIER_DDL)) if "supplier" in df.columns else df
+
+
+# Gold tables that are a silver snapshot as it stands, with nothing left to compute.
+SILVER_AS_IS = ("facts_orders",)
 
 
 def refresh(tables: Mapping[str, DataFrame], warehouse: Warehouse, staging: str) -> DataFrame:
-    """Publish the five gold tables and report ``table_name, rows_written``.
-
-    Every table is first computed once and written as Parquet under
-    ``staging`` (a folder in the shared lake), its rows counted during that
-    write. Only when all five are staged are the warehouse tables replaced,
-    in order, from the staged files: a failure while computing changes
-    nothing in the warehouse, and the replacing writes read stable data
-    without recomputing any lineage.
+    """Publish the five gold tables, read from silver snapshots, and report ``table_name, rows_written``.
+
+    Every table that has to be computed is first written as Parquet under
+    ``staging``, a new folder in the shared lake that is deleted at the end.
+    Only when all are staged are the warehouse tables replaced, in order: a
+    failure while computing changes nothing in the warehouse, and the
+    replacing writes read stable data without recomputing any lineage. The
+    orders fact is the silver snapshot itself, so it is published from there.
     """
     spark = next(iter(tables.values())).sparkSession
-
-    def stage(name: str) -> tuple[str, int]:
-        obs = Observation()
-        published(name, tables[name]).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(
-            "overwrite"
-        ).parquet(f"{staging}/{name}")
-        return name, int(obs.get["rows"])
-
-    # The five tables are independent: stage them as concurrent Spark jobs.
-    with ThreadPoolExecutor(max_workers=len(GOLD_TABLES)) as pool:
-        counts = list(pool.map(stage, GOLD_TABLES))
-    for name in GOLD_TABLES:
-        staged = spark.read.parquet(f"{staging}/{name}")
-        warehouse.replace(name, published(name, staged))
+    warehouse.check(tables)
+    computed = [name for name in GOLD_TABLES if name not in SILVER_AS_IS]
+    folder = f"{staging}/{uuid.uuid4().hex}"
+    try:
+        # The tables are independent: stage them as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=len(computed)) as pool:
+            list(pool.map(lambda name: tables[name].write.parquet(f"{folder}/{name}"), computed))
+        counts = []
+        for name in GOLD_TABLES:
+            ready = spark.read.parquet(f"{folder}/{name}") if name in computed else tables[name]
+            rows = Observation()
+            warehouse.replace(name, published(name, ready).observe(rows, F.count(F.lit(1)).alias("rows")))
+            counts.append((name, int(rows.get["rows"])))
+    finally:
+        remove_folder(spark, folder)
     return spark.createDataFrame(counts, "table_name STRING, rows_written BIGINT")
 
 
@@ -262,13 +291,15 @@ def run_facts_out_of_stock(spark: SparkSession, source_dir: str, run_date: str |
     return publish(spark, "facts_out_of_stock", facts_out_of_stock(feed_records(of_day)))
 
 
-def run_warehouse_refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Refresh a Parquet warehouse in a fresh work area from the source's silver state."""
+def run_warehouse_refresh(
+    spark: SparkSession, source_dir: str, run_date: str | None = None, root: str | None = None
+) -> DataFrame:
+    """Refresh a Parquet warehouse from one day's silver state, by default the latest landed day's."""
     from shelfline.plans.ingest import daily_silver_state
 
     src = SourceTables(spark, source_dir)
     root = root or work_area(spark, "warehouse")
-    silver, feed_day = daily_silver_state(spark, src, f"{root}/lake")
+    silver, feed_day = daily_silver_state(spark, src, f"{root}/lake", run_date)
     return refresh(build_gold(silver, feed_day), ParquetWarehouse(f"{root}/gold"), f"{root}/lake/gold_staging")
 
 

@@ -25,7 +25,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.columns import iso_date
-from shelfline.functions.json_values import identifier, json_array, json_array_size, json_type, member, typed
+from shelfline.functions.json_values import (
+    identifier,
+    json_array,
+    json_array_size,
+    json_type,
+    keep_last_of_repeated_keys,
+    member,
+    typed,
+)
 
 # Declared record fields and their types. A value is taken only when its JSON
 # type matches; the product id also accepts a string of ASCII digits.
@@ -40,9 +48,11 @@ RECORD_FIELDS = (
 
 RECORD_COLUMNS = ("date", "product_id", "store_id", "qty_on_hand", "supplier", "comment")
 
+SUPPLIER_DDL = "STRUCT<code: STRING, eta_days: INT>"
+
 SILVER_FEED_DDL = (
     "run_date DATE, date STRING, product_id BIGINT, store_id BIGINT, qty_on_hand INT, "
-    "supplier STRUCT<code: STRING, eta_days: INT>, comment STRING"
+    f"supplier {SUPPLIER_DDL}, comment STRING"
 )
 
 REPLY_DDL = "reply_id BIGINT, request_date STRING, fetched_at TIMESTAMP, http_status INT, body STRING"
@@ -56,17 +66,14 @@ def classify(replies: DataFrame) -> DataFrame:
 
     ``kind`` is ``landed`` for a landable reply, ``empty`` for a 200 with an
     empty array, ``bad_body`` for a 200 whose body is not a JSON array, and
-    ``http_error`` for any other status. Classifying only counts elements; the
-    body is parsed into records later, and only for landed replies.
+    ``http_error`` for any other status. The elements are counted but not
+    built; only landed replies are parsed into records.
     """
     ok = F.col("http_status") == 200
-    # Counting tolerates what the record parser rejects (two equal keys in one
-    # object); such a body is not landable, so the two never disagree.
-    parsable = F.try_parse_json(F.col("body")).isNotNull()
     return replies.withColumn("records", json_array_size(F.col("body")).cast("bigint")).withColumn(
         "kind",
         F.when(~ok, F.lit(HTTP_ERROR))
-        .when(F.col("records").isNull() | ~parsable, F.lit(BAD_BODY))
+        .when(F.col("records").isNull(), F.lit(BAD_BODY))
         .when(F.col("records") == 0, F.lit(EMPTY))
         .otherwise(F.lit(LANDED)),
     )
@@ -151,6 +158,7 @@ def parse_records(bodies: DataFrame, date_column: str = "request_date") -> DataF
     ``bodies`` has a body column ``body`` and a date column; the result has
     ``run_date`` (DATE) and the fields of :data:`RECORD_FIELDS`.
     """
+    keep_last_of_repeated_keys(bodies.sparkSession)
     elements = bodies.select(
         F.col(date_column).try_cast("date").alias("run_date"),
         F.explode(json_array(F.col("body"))).alias("element"),
@@ -171,6 +179,7 @@ def field_profile(replies: DataFrame) -> DataFrame:
     Every element of every landed body counts, repeats included. An element
     that is not an object is listed under field ``''`` with its own type.
     """
+    keep_last_of_repeated_keys(replies.sparkSession)
     elements = landed_replies(replies).select(F.explode(json_array(F.col("body"))).alias("element"))
     as_object = F.try_variant_get(F.col("element"), "$", "map<string,variant>")
     fields = elements.select(

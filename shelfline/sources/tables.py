@@ -9,7 +9,7 @@ tables the warehouse expects.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,12 @@ RETAIL_SOURCES: dict[str, str] = {
     "stores": "stores",
 }
 
+# Columns that tell the versions of a row apart; rows equal in them are copies.
+VERSION_KEYS: dict[str, tuple[str, ...]] = {
+    "orders": ("order_id", "line_no", "loaded_at"),
+    "clients": ("id", "updated_at"),
+}
+
 # The retail tables landed every day, in landing order.
 RETAIL_TABLES: tuple[str, ...] = (
     "orders",
@@ -69,7 +75,10 @@ class SourceTables:
     By default tables are read from a folder holding ``<name>.parquet``
     exports. ``reader`` replaces that with any function from a table name to a
     DataFrame, for example :meth:`shelfline.sources.jdbc.JdbcTables.read` to
-    copy the tables straight from the database.
+    copy the tables straight from the database. ``names`` gives the source's
+    own name of a retail table (``orders``, ``aisles``, ...) where it differs
+    from the export's; a code table named there is read as a table of its own.
+    ``feed`` replaces the recorded replies of the out-of-stock API.
     """
 
     def __init__(
@@ -77,12 +86,16 @@ class SourceTables:
         spark: SparkSession,
         source_dir: str | None = None,
         reader: Callable[[str], DataFrame] | None = None,
+        names: Mapping[str, str] | None = None,
+        feed: Callable[[], DataFrame] | None = None,
     ):
         if source_dir is None and reader is None:
             raise ValueError("give a source folder or a table reader")
         self.spark = spark
         self.source_dir = source_dir.rstrip("/") if source_dir else None
         self._reader = reader
+        self._names = dict(names or {})
+        self._feed = feed
 
     def raw(self, name: str) -> DataFrame:
         """A source table exactly as the source holds it."""
@@ -105,15 +118,26 @@ class SourceTables:
 
     def retail(self, name: str) -> DataFrame:
         """A retail table under its warehouse name (``orders``, ``clients``, ...)."""
+        if name in self._names:
+            return self.raw(self._names[name])
         if name in RETAIL_SOURCES:
             return self.raw(RETAIL_SOURCES[name])
         if name in CODE_TABLES:
             return self.code_table(name)
         raise KeyError(f"unknown retail table {name!r}")
 
+    def distinct_versions(self, name: str, *columns: str) -> DataFrame:
+        """The distinct rows of ``orders`` or ``clients``, with their version key and ``columns`` only.
+
+        Rows that agree in the version key are copies, so neither the scan nor
+        the shuffle has to carry the other columns.
+        """
+        key = VERSION_KEYS[name]
+        return self.retail(name).select(*key, *(c for c in columns if c not in key)).distinct()
+
     def retail_tables(self, names: tuple[str, ...] = RETAIL_TABLES) -> dict[str, DataFrame]:
         return {name: self.retail(name) for name in names}
 
     def replies(self) -> DataFrame:
-        """The recorded replies of the out-of-stock API."""
-        return self.raw("oos_replies")
+        """The replies of the out-of-stock API: recorded ones, unless another feed was given."""
+        return self._feed() if self._feed else self.raw("oos_replies")

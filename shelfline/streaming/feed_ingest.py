@@ -81,9 +81,14 @@ def start(
 
 
 def run_feed_incremental_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ingest the recorded replies as a stream, restart once from the checkpoint, return the silver feed."""
+    """Ingest the recorded replies as a stream, restart once from the checkpoint, return the silver feed.
+
+    The export may be one file or a folder of part files; as a pattern, its
+    name is looked up as either.
+    """
     root = work_area(spark, "feed-stream")
     for _ in range(2):
-        query = start(spark, source_dir, f"{root}/lake", f"{root}/checkpoint", file_pattern="oos_replies.parquet")
+        export = f"{source_dir.rstrip('/')}/oos_replies.parque[t]"
+        query = start(spark, export, f"{root}/lake", f"{root}/checkpoint")
         query.awaitTermination()
     return read_silver_feed(SnapshotStore(spark, f"{root}/lake"))

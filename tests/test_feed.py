@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import subprocess
+import sys
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import feed_brute
 from shelfline.sources import feed
@@ -57,7 +61,8 @@ def made_up_replies():
         # odd values: digit string with a sign, fraction, non-object elements, nested supplier
         (6, "2026-05-03", t(4), 200, '[{"product_id": "-7"}, {"product_id": 7.5}, {"product_id": -8}, 3, null,'
                                      ' {"supplier": {"code": "S-1", "eta_days": null}, "qty_on_hand": "x"},'
-                                     ' {"product_id": " 9", "store_id": 12, "extra": true, "date": "2026-31-05"}]'),
+                                     ' {"product_id": " 9", "store_id": 12, "extra": true, "date": "2026-31-05"},'
+                                     ' {"product_id": "12\\n"}]'),
         # empty, truncated, trailing text, an error status, a NULL body
         (7, "2026-05-04", t(5), 200, "[]"),
         (8, "2026-05-05", t(5), 200, '[{"product_id": 1}, {"product'),
@@ -71,13 +76,46 @@ def made_up_replies():
     ]
 
 
-def test_body_with_repeated_keys_is_not_landed(spark):
-    rows = [(1, "2026-05-01", dt.datetime(2026, 5, 2, tzinfo=UTC), 200, '[{"product_id": 1, "product_id": 2}]')]
+def test_only_whole_json_arrays_are_landed(spark):
+    bodies = {
+        '[{"product_id": 1, "product_id": 2}]': "landed",
+        "[null]": "landed",
+        ' [{"product_id": 1}] \n': "landed",
+        '[{"product_id": 1}] x]': "bad_body",
+        '[{"product_id": 1}] [2]': "bad_body",
+        '[{"product_id": 1}], [2]': "bad_body",
+        '[{"product_id": 1}]]': "bad_body",
+        '[1]}, "w": [2]': "bad_body",
+        '"text"': "bad_body",
+        "": "bad_body",
+    }
+    at = dt.datetime(2026, 5, 2, tzinfo=UTC)
+    rows = [(i, f"2026-05-{i + 1:02}", at, 200, body) for i, body in enumerate(bodies)]
     replies = replies_df(spark, rows)
-    assert [tuple(r) for r in feed.outcomes(replies, "2026-05-01", "2026-05-01").collect()] == [
-        ("2026-05-01", "bad_body", None, None)
-    ]
-    assert feed.feed_records(replies).count() == 0
+    got = {r["request_date"]: r["outcome"] for r in feed.outcomes(replies, "2026-05-01", "2026-05-10").collect()}
+    assert got == {f"2026-05-{i + 1:02}": outcome for i, outcome in enumerate(bodies.values())}
+    records = {r["run_date"].day: r["product_id"] for r in feed.feed_records(replies).collect()}
+    assert records == {1: 2, 2: None, 3: 1}
+
+
+LARGE_BODY = """
+from pyspark.sql import SparkSession, functions as F
+from shelfline.sources import feed
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
+one = F.concat(F.lit('{"product_id": 7, "comment": "'), F.repeat(F.lit("x"), F.col("id").cast("int") + 1_000_000), F.lit('"}'))
+body = F.concat(F.lit("["), F.array_join(F.array_repeat(one, 141), ","), F.lit("]"))
+row = [F.lit(1), F.lit("2026-05-01"), F.expr("timestamp'2026-05-02'"), F.lit(200), body]
+replies = spark.range(1).select(*row).toDF("reply_id", "request_date", "fetched_at", "http_status", "body")
+print([tuple(r) for r in feed.outcomes(replies, "2026-05-01", "2026-05-01").collect()])
+print([r.product_id for r in feed.feed_records(replies).select("product_id").collect()])
+"""
+
+
+def test_a_body_of_141_megabytes_is_landed():
+    # A session of its own, as the body needs more memory than the tests' session has.
+    env = os.environ | {"PYSPARK_SUBMIT_ARGS": "--driver-memory 6g pyspark-shell", "PYTHONPATH": os.pathsep.join(sys.path)}
+    done = subprocess.run([sys.executable, "-c", LARGE_BODY], env=env, capture_output=True, text=True)
+    assert done.stdout.splitlines()[-2:] == ["[('2026-05-01', 'landed', 1, 141)]", "[7]"], done.stderr[-2000:]
 
 
 def test_made_up_bodies_match_plain_python(spark):
