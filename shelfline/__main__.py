@@ -20,7 +20,7 @@ import sys
 
 from shelfline.operators.quality import GateFailed
 from shelfline.operators.snapshots import SnapshotStore
-from shelfline.plans import audits, current, daily, ingest, rental, retail
+from shelfline.plans import audits, current, daily, history, ingest, rental, retail
 from shelfline.plans import warehouse as wh
 from shelfline.session import build_session
 from shelfline.sources.jdbc import JdbcTables
@@ -51,6 +51,10 @@ REPORTS = {
     "stockouts_per_area": retail.run_stockouts_per_area,
     "latest_order_lines": current.run_latest_order_lines,
     "current_clients": current.run_current_clients,
+    "client_history": history.run_client_history,
+    "stockout_episodes": history.run_stockout_episodes,
+    "film_peak_demand": history.run_film_peak_demand,
+    "lost_sales_estimate": history.run_lost_sales_estimate,
     "dimension_orphans": audits.run_dimension_orphans,
     "key_conflicts": audits.run_key_conflicts,
     "feed_date_quality": audits.run_feed_date_quality,
