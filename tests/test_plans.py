@@ -55,3 +55,15 @@ def test_lookup_scan_pushes_source_table_filter(spark, data_dir):
     src = SourceTables(spark, f"{data_dir}/sf0.001")
     dim = warehouse.dim_clients(src.retail("clients").distinct(), src.code_table("location_areas").distinct())
     assert "EqualTo(source_table,location_areas)" in plan_of(dim)
+
+
+ORDER_REPORTS = [
+    retail.run_orders_per_area, retail.run_revenue_per_department, retail.run_top_products_by_quantity,
+    retail.run_orders_per_store_type, retail.run_orders_on_stockout_days, retail.run_daily_order_volume,
+    retail.run_top_clients_by_revenue, audits.run_late_order_lines, audits.run_key_conflicts,
+]
+
+
+@pytest.mark.parametrize("job", ORDER_REPORTS, ids=lambda j: j.__name__)
+def test_order_reports_do_not_read_notes(spark, data_dir, job):
+    assert "note" not in plan_of(job(spark, f"{data_dir}/sf0.001"))
