@@ -3,8 +3,9 @@
 A regular expression proposes candidates. A random forest then removes the
 false positives, such as commit hashes, long numbers, placeholders and compound
 words. It looks at a candidate's length, at how often its characters change
-class, at how much of it is made of dictionary words, at the path of the text
-and at the words before it. It is trained from labelled findings
+class, at how much of it is made of dictionary words, at whether it starts like
+a known service's key, at the path of the text and at the words before it. It
+is trained from labelled findings
 (``value``, ``context``, ``path``, ``label``), of which at most
 ``MAX_FINDINGS`` are used. Everything runs as SQL expressions and Spark's own
 forest, without Python code on the executors.
@@ -37,6 +38,8 @@ DICTIONARY = (
     "project public query release report request response result sample secret server service session source "
     "string system table temp template test text time token type update upload user value version view your"
 ).split()
+# How the keys of well-known services start.
+KEY_PREFIXES = "AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_(?:live|test)_|npm_|hf_"
 CREDENTIAL_WORDS = "token|secret|passw|api.?key|apikey|auth|bearer|credential|private.?key|access.?key|client.?key|pwd"
 HARMLESS_WORDS = "commit|revision|sha-?[0-9]*|md5|checksum|digest|etag|uuid|guid|build|order|invoice|hash|parent|tracking"
 TEST_PATHS = "test|example|sample|fixture|mock|doc"
@@ -62,6 +65,7 @@ def features(value: Column, context: Column, path: Column) -> dict[str, Column]:
         "repeats": share(r"(.)(?=\1)"),
         "vowel_pairs": share("(?i)[aeiou](?=[^aeiou0-9])"),
         "digits": share("[0-9]"),
+        "known_prefix": F.regexp_like(value, F.lit(f"^(?:{KEY_PREFIXES})")).cast("double"),
         "separators": share("[-_/+]"),
         "outside_hex": share("[g-zG-Z]"),
         "dictionary": 1 - F.length(known) / size,
@@ -108,6 +112,7 @@ def planted_findings(docs: DataFrame, texts: int = 500) -> DataFrame:
 
     names = ["token", "secret", "api_key", "password", "auth_token", "client_secret", "access-key", "pwd"]
     before = F.concat(pick("name", names), pick("sign", [' = "', "=", ": ", ': "', "='", " = "]))
+    alone = pick("alone", ["", "", "use ", "token ", "key: "])
     harmless = pick("harmless", ["commit ", "sha1: ", "md5 = ", "checksum ", "etag: \"", "build=", "revision ", "parent "])
     word = F.regexp_replace(F.lower(F.element_at("words", 1)), "[^a-z]", "")
     other = F.regexp_replace(F.lower(F.element_at("words", -1)), "[^a-z]", "")
@@ -118,8 +123,8 @@ def planted_findings(docs: DataFrame, texts: int = 500) -> DataFrame:
         (F.substring(rnd("a"), 1, 40), before, 1),
         (F.substring(rnd("b"), 1, 32), before, 1),
         (F.substring(key("c"), 1, 40), before, 1),
-        (F.concat(F.lit("AKIA"), F.upper(F.substring(key("d"), 1, 16))), before, 1),
-        (F.concat(F.lit("ghp_"), F.substring(key("e"), 1, 36)), pick("free", ["", "use ", "token ", "key: "]), 1),
+        (F.concat(F.lit("AKIA"), F.upper(F.substring(key("d"), 1, 16))), alone, 1),
+        (F.concat(pick("start", ["ghp_", "xoxb-", "sk_live_", "glpat-"]), F.substring(key("e"), 1, 36)), alone, 1),
         (F.substring(rnd("f"), 1, 40), harmless, 0),
         (F.substring(rnd("g"), 1, 32), harmless, 0),
         (F.substring(digits("h"), 1, 16), pick("plain", ["", "", "card ", "order ", "number: "]), 0),
