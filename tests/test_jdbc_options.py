@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql.types import StructType
+
 from shelfline.plans.warehouse import JdbcWarehouse
 from shelfline.sources.jdbc import JdbcTables, Partitioning
 
@@ -84,6 +86,11 @@ def test_jdbc_warehouse_keeps_table_definition_on_overwrite():
 
     class Frame:
         write = Writer()
+        schema = StructType([])
+
+        def withColumns(self, records):
+            assert not records
+            return self
 
         def coalesce(self, n):
             calls["partitions"] = n
