@@ -45,7 +45,10 @@ GENERATIONS = 6
 LOOSE_SHARE = 4
 
 PIECES = ArrayType(
-    StructType([StructField(n, LongType()) for n in ("piece", "start", "length", "ids_crc32")]), containsNull=False
+    StructType(
+        [StructField("piece", IntegerType()), *(StructField(n, LongType()) for n in ("start", "length", "ids_crc32"))]
+    ),
+    containsNull=False,
 )
 
 
@@ -69,8 +72,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID, siz
 
     @F.pandas_udf(PIECES)
     def pieces(texts: pd.Series) -> pd.Series:
-        encode = encoder(tokenizer_path).encode
-        return pd.Series([cut(encode(t) + end, size) for t in texts])
+        return pd.Series([cut(ids + end, size) for ids in encoder(tokenizer_path).encode_all(texts)])
 
     return docs.select("doc_id", F.inline(pieces("text")))
 

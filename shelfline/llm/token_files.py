@@ -130,8 +130,8 @@ def write_token_files(
         width = 2 if max(encoded.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         for batch in batches:
             firsts, counts = [], []
-            for text in batch.column(1):
-                ids = np.append(np.frombuffer(encoded.encode(text.as_py()), dtype="<u4"), np.uint32(end_id))
+            for found in encoded.encode_all(text.as_py() for text in batch.column(1)):
+                ids = np.append(np.frombuffer(found, dtype="<u4"), np.uint32(end_id))
                 out = out or TokenWriter(folder, part, length, width)
                 out.add(ids)
                 firsts.append(at)

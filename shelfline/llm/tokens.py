@@ -11,20 +11,25 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import batched
 
-import numpy as np
 from tokenizers import Tokenizer
 
-# Two blanks in a row, or any blank but space and line feed.
-UNUSUAL_BLANK = re.compile(r"\s\s|[^\S \n]")
-# A word of Latin letters with ASCII punctuation or digits around it.
-LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
-PLAIN_WORD = re.compile(rf" ?[{LATIN}]+| ?[^{LATIN}\s']+")
-ONLY_PLAIN = re.compile(rf" ?[{LATIN}!-&(-~]*")
+# Blanks other than a space or a line feed, and such blanks beside each other.
+ODD_BLANK = re.compile(r"[\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+DOUBLE_BLANKS = ("  ", "\n\n", " \n", "\n ")
+
+# Marks the first word of a text, which has no space before it.
+FIRST = "\x1f"
 
 # Cached words per worker process; about 200 bytes each.
-CACHE_WORDS = 500_000
+CACHE_WORDS = 1_400_000
+
+# Texts whose new words go to the library together.
+GROUP_TEXTS = 200
 
 
 class TextEncoder:
@@ -35,50 +40,35 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.room = cache_words
-        self.words = _Cache(self, "")
-        self.spaced = _Cache(self, " ")
-        self.parts: dict[str, bytes] = {}
-
-    def library_ids(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, dtype="<u4").tobytes()
-
-    def word_ids(self, word: str) -> bytes:
-        """The ids of one word with the space before it, if any, from its letters and other characters."""
-        if not ONLY_PLAIN.fullmatch(word):
-            return self.library_ids(word)
-        out = []
-        for part in PLAIN_WORD.findall(word) if word != " " else [word]:
-            ids = self.parts.get(part)
-            if ids is None:
-                ids = self.library_ids(part)
-                if len(self.parts) < self.room:
-                    self.parts[part] = ids
-            out.append(ids)
-        return b"".join(out)
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids of the whole text; none for NULL or an empty text."""
-        if not text:
-            return b""
-        if UNUSUAL_BLANK.search(text):
-            return self.library_ids(text)
-        first, *rest = text.split(" ")
-        return self.words[first] + b"".join(map(self.spaced.__getitem__, rest))
-
-
-class _Cache(dict):
-    """Ids by word; new words are encoded, and kept while there is room."""
-
-    def __init__(self, encoder: TextEncoder, before: str):
-        super().__init__()
-        self.encoder, self.before = encoder, before
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encoder.word_ids(self.before + word) if self.before + word else b""
-        if len(self) < self.encoder.room:
-            self[word] = ids
-        return ids
+        self.words: dict[str, bytes] = {}
+
+    def library_ids(self, texts: list[str]) -> list[bytes]:
+        """The ids of whole texts, straight from the library."""
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", one.ids).tobytes() for one in found]
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text; none for NULL or an empty text."""
+        for group in batched(texts, GROUP_TEXTS):
+            split = [self._words(text or "") for text in group]
+            new = list(set().union(*(words for words in split if words)).difference(self.words))
+            whole = [word[1:] if word.startswith(FIRST) else " " + word for word in new]
+            self.words.update(zip(new, self.library_ids(whole), strict=True))
+            ids_of = self.words.__getitem__
+            for text, words in zip(group, split, strict=True):
+                yield self.library_ids([text or ""])[0] if words is None else b"".join(map(ids_of, words))
+            # The first words met are the most frequent, so a full cache forgets the newest.
+            if len(self.words) > self.room:
+                for word in new:
+                    del self.words[word]
+
+    def _words(self, text: str) -> list[str] | None:
+        """The words between spaces, or nothing if the text has to be encoded whole."""
+        if any(pair in text for pair in DOUBLE_BLANKS) or ODD_BLANK.search(text):
+            return None
+        words = text.split(" ")
+        words[0] = FIRST + words[0]
+        return words
 
 
 @cache

@@ -23,7 +23,7 @@ PIECES += ["\x1c", "　", "<|endoftext|>", "😀", "_", "×"]
 def test_cached_words_give_the_ids_of_the_library(text):
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         encoder = ENCODERS.setdefault(name, TextEncoder(tokenizer_file(name), cache_words=50))
-        assert encoder.encode(text) == encoder.library_ids(text)
+        assert list(encoder.encode_all([text, None])) == [*encoder.library_ids([text]), b""]
 
 
 ENCODERS: dict[str, TextEncoder] = {}
