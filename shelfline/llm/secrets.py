@@ -1,8 +1,10 @@
-"""Find secrets in texts: long random-looking strings that a random forest takes for credentials.
+"""Find secrets in texts: strings that a random forest takes for credentials.
 
-A regular expression proposes candidates. A random forest then removes the
-false positives, such as commit hashes, long numbers, placeholders and compound
-words. It looks at a candidate's length, at how often its characters change
+A regular expression proposes candidates: long strings with a digit, strings
+that start like a known service's key, and whatever of four or more characters
+is assigned to a credential's name. A random forest then removes the
+false positives, such as commit hashes, long numbers, placeholders, compound
+words and type names. It looks at a candidate's length, at how often its characters change
 class, at how much of it is made of dictionary words, at whether it starts like
 a known service's key, at the path of the text and at the words before it. It
 is trained from labelled findings
@@ -27,8 +29,6 @@ from pyspark.sql import functions as F
 from shelfline.llm.matches import pattern_matches
 from shelfline.llm.tables import documents
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"
-
 # Words that show up inside placeholders, identifiers and file names.
 DICTIONARY = (
     "access account address admin api app auth backup base bearer build cache change client cloud code config "
@@ -44,6 +44,16 @@ CREDENTIAL_WORDS = "token|secret|passw|api.?key|apikey|auth|bearer|credential|pr
 HARMLESS_WORDS = "commit|revision|sha-?[0-9]*|md5|checksum|digest|etag|uuid|guid|build|order|invoice|hash|parent|tracking"
 TEST_PATHS = "test|example|sample|fixture|mock|doc"
 
+# What is assigned to a credential's name: all between quotes, or up to a blank
+# or a delimiter. The short look behind spares most places the long one.
+ASSIGNED = (
+    r"""(?<=[:=>][\s"'`]{0,3})(?![\s:=>])"""
+    rf"""(?<=(?i:{CREDENTIAL_WORDS})[A-Za-z0-9_-]{{0,12}}["'\]]{{0,2}}\s{{0,2}}[:=]{{1,2}}>?\s{{0,2}}["'`]?)"""
+    r"""(?:(?<=")[^"\r\n]{4,}+(?=")|(?<=')[^'\r\n]{4,}+(?=')|[^\s"'`,;&<>(){}\[\]]{3,}[^\s"'`,;&<>(){}\[\].:?])"""
+)
+LONG = r"(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"
+CANDIDATE = rf"{ASSIGNED}|(?<![A-Za-z0-9+/_-])(?:{LONG}|(?:{KEY_PREFIXES})[A-Za-z0-9+/_-]{{12,}}+)"
+
 MAX_FINDINGS = 20_000
 TREES, DEPTH = 20, 7
 
@@ -67,6 +77,7 @@ def features(value: Column, context: Column, path: Column) -> dict[str, Column]:
         "digits": share("[0-9]"),
         "known_prefix": F.regexp_like(value, F.lit(f"^(?:{KEY_PREFIXES})")).cast("double"),
         "separators": share("[-_/+]"),
+        "symbols": share("[^A-Za-z0-9_/+. -]"),
         "outside_hex": share("[g-zG-Z]"),
         "dictionary": 1 - F.length(known) / size,
         "test_path": F.coalesce(F.regexp_like(F.lower(path), F.lit(TEST_PATHS)), F.lit(False)).cast("double"),
@@ -94,9 +105,10 @@ def trained_forest(findings: DataFrame, max_findings: int = MAX_FINDINGS) -> Pip
 def planted_findings(docs: DataFrame, texts: int = 500) -> DataFrame:
     """Labelled findings made by planting known strings behind words of at most ``texts`` documents.
 
-    True ones are digests and random keys assigned to a credential's name;
-    false ones are the same kinds of strings named as commits or checksums,
-    long numbers, placeholders, and words and names joined together.
+    True ones are digests, random keys and short passwords assigned to a
+    credential's name, and keys of known services; false ones are the same kinds
+    of strings named as commits or checksums, long numbers, placeholders, type
+    names, and words and names joined together.
     """
     def rnd(tag: str) -> Column:
         return F.sha2(F.concat_ws(":", F.lit(tag), "doc_id"), 256)
@@ -119,12 +131,18 @@ def planted_findings(docs: DataFrame, texts: int = 500) -> DataFrame:
     number = F.substring(digits("n"), 1, 3)
     joined = F.concat(F.lit("version"), word, F.lit("-"), other, F.lit("_sample"), number)
     holder = pick("holder", ["your-api-key-goes-here-1", "xxxxxxxxxxxxxxxxxxx1", "example-token-value-00", "insert_secret_key_here_0"])
+    kind = pick("kind", ["string", "required", "none", "null", "true", "false", "optional", "undefined", "bytes", "expired"])
+    password = F.concat(F.initcap(F.substring(F.concat(word, other), 1, 7)), pick("mark", ["", "!", "#", "@", "_", "$"]), F.substring(digits("p"), 1, 3))
+    letters = F.translate(key("l"), "0123456789", "QZXJKVWBPG")
     rows = [
         (F.substring(rnd("a"), 1, 40), before, 1),
         (F.substring(rnd("b"), 1, 32), before, 1),
         (F.substring(key("c"), 1, 40), before, 1),
         (F.concat(F.lit("AKIA"), F.upper(F.substring(key("d"), 1, 16))), alone, 1),
         (F.concat(pick("start", ["ghp_", "xoxb-", "sk_live_", "glpat-"]), F.substring(key("e"), 1, 36)), alone, 1),
+        (F.concat(F.lit("AKIA"), F.upper(F.substring(letters, 1, 16))), alone, 1),
+        (password, before, 1),
+        (F.substring(key("s"), 1, 9), before, 1),
         (F.substring(rnd("f"), 1, 40), harmless, 0),
         (F.substring(rnd("g"), 1, 32), harmless, 0),
         (F.substring(digits("h"), 1, 16), pick("plain", ["", "", "card ", "order ", "number: "]), 0),
@@ -132,6 +150,9 @@ def planted_findings(docs: DataFrame, texts: int = 500) -> DataFrame:
         (F.concat(holder, number), before, 0),
         (joined, pick("file", ["", "in ", "file=", "see ", "name: "]), 0),
         (F.concat(word, other, F.lit("documentation"), number), F.lit(""), 0),
+        (kind, before, 0),
+        (F.concat(pick("owner", ["self.", "settings.", "get_", "the", "user_"]), word), before, 0),
+        (F.concat(F.lit("npm_config_"), word, F.lit("_"), other), alone, 0),
     ]
     found = F.array(
         *(F.struct(v.alias("value"), F.lower(F.concat("tail", F.lit(" "), c)).alias("context"), F.lit(y).alias("label")) for v, c, y in rows)
