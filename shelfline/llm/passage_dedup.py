@@ -1,9 +1,11 @@
 """Remove passages that already stand in another document.
 
 Texts are cut into chunks where their content says so: a gear hash rolls over
-the last 16 bytes, and a chunk ends where it meets a condition. An insertion
+the last 16 bytes, and a chunk ends where it meets a condition, or where it is
+lowest if ``WINDOW`` bytes in a row do not meet it. An insertion
 therefore changes the chunks around it only, and a copied passage has the same
-chunks wherever it stands. Chunks are deduplicated by digest: each belongs to
+chunks wherever it stands, but for at most ``WINDOW + 15`` bytes at its beginning
+and ``WINDOW`` at its end. Chunks are deduplicated by digest: each belongs to
 the smallest ``doc_id`` that holds it. Short chunks repeat by chance, so only
 runs of neighbouring chunks of at least ``min_bytes`` bytes count as a passage.
 
@@ -30,9 +32,13 @@ from shelfline.llm.tables import documents
 # A passage of 20 words has about this many bytes.
 MIN_BYTES = 120
 
-# Five bits of the hash must be zero, so a chunk has 32 bytes on average.
+# Five bits of the hash must be zero, so a chunk has about 32 bytes on average.
 CUT_MASK = np.uint32(0b11111 << 11)
 
+# No stretch of this many bytes is without a cut, save in runs of one character.
+DOUBLINGS = (1, 2, 4, 8, 16, 32)
+WINDOW = 1 + sum(DOUBLINGS)
+
 # One random-looking number for each byte value.
 GEAR = ((np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.uint32)
 
@@ -40,6 +46,19 @@ SPANS = ArrayType(StructType([StructField("start", IntegerType()), StructField("
 PASSAGES = StructType([StructField("repeated", SPANS), StructField("removed", SPANS)])
 
 
+def _lowest_in_a_window(ranks: np.ndarray) -> np.ndarray:
+    """Which ranks are the lowest of some ``WINDOW`` neighbours."""
+    if len(ranks) < WINDOW:
+        return np.zeros(len(ranks), dtype=bool)
+    lowest = ranks
+    for width in DOUBLINGS:
+        lowest = np.minimum(lowest[:-width], lowest[width:])
+    highest = np.pad(lowest, WINDOW - 1)  # of the lowest ranks of all windows around a place
+    for width in DOUBLINGS:
+        highest = np.maximum(highest[:-width], highest[width:])
+    return highest == ranks
+
+
 def chunk_ends(data: bytes) -> np.ndarray:
     """Where the chunks of a UTF-8 text end; never inside a character."""
     codes = np.frombuffer(data, dtype=np.uint8)
@@ -47,7 +66,10 @@ def chunk_ends(data: bytes) -> np.ndarray:
     for width in (1, 2, 4, 8):  # each turn doubles the bytes that the hash covers
         rolled[width:] = rolled[width:] + (rolled[:-width] << np.uint32(width))
     ends = (rolled & CUT_MASK) == 0
-    ends[:-1] &= (codes[1:] & 0xC0) != 0x80
+    inside = np.r_[(codes[1:] & 0xC0) == 0x80, False]
+    ends &= ~inside
+    ranks = np.where(ends, np.uint32(0), np.where(inside, np.uint32(0xFFFFFFFF), rolled | np.uint32(1)))
+    ends |= _lowest_in_a_window(ranks)
     ends[1:] &= ~ends[:-1]  # in a run of one character the condition may hold everywhere
     ends[-1:] = True
     return np.flatnonzero(ends) + 1
