@@ -27,7 +27,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.llm.components import connected_components
@@ -56,15 +56,20 @@ def fingerprint(text: str | None, shingle_words: int = 4) -> int:
     return int(np.packbits(ones * 2 > total, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """``(doc_id, bits)``: the fingerprint of every document as a signed 64-bit integer."""
+def fingerprint_bits(text: Column, shingle_words: int = 4) -> Column:
+    """The fingerprint of a text as a signed 64-bit integer."""
 
     @F.pandas_udf("long")
     def bits(texts: pd.Series) -> pd.Series:
         found = np.fromiter((fingerprint(t, shingle_words) for t in texts), dtype=np.uint64, count=len(texts))
         return pd.Series(found.view(np.int64))
 
-    return docs.select("doc_id", bits("text").alias("bits"))
+    return bits(text)
+
+
+def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
+    """``(doc_id, bits)``: the fingerprint of every document."""
+    return docs.select("doc_id", fingerprint_bits(F.col("text"), shingle_words).alias("bits"))
 
 
 def block_count(distinct: int, max_bits: int) -> int:
@@ -203,6 +208,15 @@ def close_links(bits: DataFrame, max_bits: int = 4, bucket_limit: int = BUCKET_L
     return links if crowded.isEmpty() else links.unionByName(_crowded_links(crowded, max_bits))
 
 
+def fingerprint_groups(marked: DataFrame, max_bits: int) -> DataFrame:
+    """``(bits, first_doc, root)``: each fingerprint with its smallest ``doc_id`` and its component."""
+    nodes = kept(marked.groupBy("bits").agg(F.min("doc_id").alias("first_doc")))
+    roots = connected_components(close_links(nodes.select("bits"), max_bits))
+    return nodes.join(roots, nodes["bits"] == roots["node"], "left").select(
+        "bits", "first_doc", F.coalesce("root", "bits").alias("root")
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every document.
 
@@ -210,11 +224,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     smallest ``doc_id`` reachable over links, the document's own included.
     """
     marked = kept(fingerprints(docs, shingle_words))
-    nodes = kept(marked.groupBy("bits").agg(F.min("doc_id").alias("first_doc")))
-    roots = connected_components(close_links(nodes.select("bits"), max_bits))
-    grouped = nodes.join(roots, nodes["bits"] == roots["node"], "left").select(
-        "bits", "first_doc", F.coalesce("root", "bits").alias("root")
-    )
+    grouped = fingerprint_groups(marked, max_bits)
     smallest = grouped.groupBy("root").agg(F.min("first_doc").alias("component_id"))
     classes = grouped.join(smallest, "root").select("bits", "component_id")
     return marked.join(classes, "bits").select(
@@ -225,11 +235,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """The documents with one of each near-duplicate group: the one with the smallest ``doc_id``.
 
-    Of rows that repeat a ``doc_id`` one stays. Columns are unchanged.
+    A NULL ``doc_id`` comes last, so such a document stays if its group has no
+    other. Different texts with the same ``doc_id`` are judged each by itself.
+    Columns are unchanged.
     """
-    found = near_duplicates(docs, shingle_words, max_bits)
-    firsts = found.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    grouped = fingerprint_groups(kept(fingerprints(docs, shingle_words)), max_bits)
+    first = F.min(F.struct(F.col("first_doc").isNull().alias("unnamed"), "first_doc", "bits"))
+    stays = grouped.groupBy("root").agg(first.alias("first")).select(
+        F.col("first.first_doc").alias("first_doc"), F.col("first.bits").alias("first_bits")
+    )
+    # Fingerprints are made again here, as storing them beside the texts would take far more room.
+    rows = docs.select(
+        F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("id"), fingerprint_bits(F.col("text"), shingle_words).alias("bits")
+    )
+    same = (F.col("bits") == F.col("first_bits")) & F.col("id").eqNullSafe(F.col("first_doc"))
+    return rows.join(stays, same, "left_semi").dropDuplicates(["id", "bits"]).select("doc.*")
 
 
 def run_simhash_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -94,6 +94,15 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in left.collect()) == sorted(set(groups.values()))
 
 
+def test_missing_and_repeated_ids_lose_no_text(spark):
+    one, two, three, four = (" ".join(random.Random(i).choices(WORDS, k=150)) for i in range(4))
+    rows = [(None, one), (None, one), (None, two), (1, two), (5, three), (5, four), (2, three)]
+    docs = spark.createDataFrame([(i, t, "s", None) for i, t in rows], SCHEMA)
+    left = {(r.doc_id, r.text) for r in simhash.drop_near_duplicates(docs).collect()}
+    assert left == {(None, one), (1, two), (2, three), (5, four)}
+    assert simhash.drop_near_duplicates(docs).count() == 4
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert simhash.near_duplicates(docs).count() == 0
