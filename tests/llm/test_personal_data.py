@@ -66,6 +66,12 @@ def test_checksums_and_context_decide_on_added_kinds(spark):
     assert got == {1: "iban:7:34", 2: "", 3: "iban:0:22", 4: "ssn:9:20", 5: "", 6: ""}
 
 
+def test_one_label_counts_for_a_whole_list(spark):
+    text = "her SSN: 219-09-9999, 234-56-7890, 345-67-8901" + " and more words" * 5 + " 456-78-9012"  # made up for the test
+    docs = spark.createDataFrame([(1, text, "x", "y")], SCHEMA)
+    assert personal_data.personal_data_report(docs).first().spans == "ssn:9:20,ssn:22:33,ssn:35:46"
+
+
 def test_repeated_rows_empty_table_and_no_python(spark):
     docs = spark.createDataFrame([(1, "a@b.cd", "x", "y")] * 3, SCHEMA)
     report = personal_data.personal_data_report(docs)
