@@ -38,6 +38,32 @@ class Kind:
     context: str
 
 
+# How many characters the account numbers of each country have.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def iban_pattern() -> str:
+    """Account numbers of exactly their country's length, in one piece or in groups of four.
+
+    What follows a number is thus never taken for a part of it. Countries
+    without a known length may have any.
+    """
+
+    def body(size: int) -> str:
+        groups, rest = divmod(size - 4, 4)
+        return f"(?:[A-Z0-9]{{{size - 4}}}|(?: [A-Z0-9]{{4}}){{{groups}}}" + (f" [A-Z0-9]{{{rest}}})" if rest else ")")
+
+    known = [f"(?:{names.replace(' ', '|')})[0-9]{{2}}{body(size)}" for size, names in IBAN_LENGTHS.items()]
+    others = f"(?!{'|'.join(IBAN_LENGTHS.values()).replace(' ', '|')})[A-Z]{{2}}[0-9]{{2}}"
+    others += "(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)"
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*known, others])})(?![A-Za-z0-9])"
+
+
 # Possessive quantifiers, and starts only where a run of characters starts or
 # the last match ended, keep long runs of one character from being searched
 # again from each of their positions; the matches are the same.
@@ -53,7 +79,7 @@ KINDS = [
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.7, "phone|tel|call|mobile|fax"),
     Kind(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)(?![A-Za-z0-9])",
+        iban_pattern(),
         0.5,
         "iban|account|bank|konto|compte|cuenta",
     ),

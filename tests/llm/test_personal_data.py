@@ -72,6 +72,14 @@ def test_one_label_counts_for_a_whole_list(spark):
     assert personal_data.personal_data_report(docs).first().spans == "ssn:9:20,ssn:22:33,ssn:35:46"
 
 
+def test_text_after_an_account_number_is_not_part_of_it(spark):
+    spanish, belgian = "ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034"  # published examples
+    texts = {1: f"{spanish} 12 May", 2: f"{belgian} EURO 2024", 3: f"{spanish} {belgian}"}
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in texts.items()], SCHEMA)
+    got = {r.doc_id: [s for s in r.spans.split(",") if "iban" in s] for r in personal_data.personal_data_report(docs).collect()}
+    assert got == {1: ["iban:0:29"], 2: ["iban:0:19"], 3: ["iban:0:29", "iban:30:49"]}
+
+
 def test_repeated_rows_empty_table_and_no_python(spark):
     docs = spark.createDataFrame([(1, "a@b.cd", "x", "y")] * 3, SCHEMA)
     report = personal_data.personal_data_report(docs)
