@@ -5,15 +5,19 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
 
+# The attributes of a tag. As in browsers, a quote only opens a value right after an equals sign.
+ATTRS = r"""(?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|title|noscript|template|textarea|svg|iframe)\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9]*)(?P<attrs>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>"
+    rf"|<svg(?=[\s/]){ATTRS}(?<=/)>"  # an icon without content
+    rf"|<(?P<raw>script|style|title|noscript|template|textarea|svg|iframe)(?=[\s/>]){ATTRS}>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9]*)(?P<attrs>{ATTRS})>"
     r"|<[!?/][^>]*>"
     r"|<[!?/a-z][^<>]*\Z",
     re.IGNORECASE | re.DOTALL,
@@ -39,15 +43,44 @@ PATH_SIZE, WORD_SIZE, OTHER_SIZE = 256, 32, 4
 FEATURES = PATH_SIZE + WORD_SIZE + OTHER_SIZE
 
 
+class Element:
+    """An open element. It knows its parent and the feature columns of all names on its path.
+
+    Elements that add no new column share their parent's set, so deep nesting costs no memory.
+    """
+
+    __slots__ = ("tag", "names", "parent", "columns")
+
+    def __init__(self, tag: str, names: tuple[str, ...], parent: Element | None):
+        self.tag, self.names, self.parent = tag, names, parent
+        above, own = parent.columns if parent else frozenset(), name_columns(names)
+        self.columns = above if own <= above else above | own
+
+
 @dataclass
 class Block:
-    """A run of text between block tags: its element names from the root, and how much of it is links."""
+    """A run of text between block tags: the element that holds it, and how much of it is links."""
 
-    path: tuple[str, ...]
+    element: Element | None
     parts: list[str] = field(default_factory=list)
     link_chars: int = 0
     text: str = ""
 
+    @property
+    def path(self) -> tuple[str, ...]:
+        """The element names from the root to the block."""
+        names, element = [], self.element
+        while element:
+            names.append(element.names)
+            element = element.parent
+        return tuple(name for own in reversed(names) for name in own)
+
+
+@lru_cache(maxsize=50_000)
+def name_columns(names: tuple[str, ...]) -> frozenset[int]:
+    """The feature columns of element names."""
+    return frozenset(zlib.crc32(name.encode()) % PATH_SIZE for name in names if name not in ("html", "body"))
+
 
 def element_names(tag: str, attrs: str) -> tuple[str, ...]:
     """A tag with the words of its class, id and role."""
@@ -58,8 +91,9 @@ def element_names(tag: str, attrs: str) -> tuple[str, ...]:
 def page_blocks(page: str | None) -> list[Block]:
     """All non-empty text blocks of a page, in page order, with one space for each run of white space."""
     page = page or ""
-    stack: list[tuple[str, tuple[str, ...]]] = []
-    blocks, current, links, at = [], Block(()), 0, 0
+    stack: list[Element] = []
+    opened: Counter[str] = Counter()
+    blocks, current, links, at = [], Block(None), 0, 0
 
     def add(text: str) -> None:
         if text:
@@ -71,7 +105,12 @@ def page_blocks(page: str | None) -> list[Block]:
         nonlocal current
         if current.parts:
             blocks.append(current)
-        current = Block(tuple(name for _, names in stack for name in names))
+        current = Block(stack[-1] if stack else None)
+
+    def leave() -> str:
+        tag = stack.pop().tag
+        opened[tag] -= 1
+        return tag
 
     for token in TOKEN.finditer(page):
         add(page[at : token.start()])
@@ -83,14 +122,15 @@ def page_blocks(page: str | None) -> list[Block]:
         if tag in INLINE:
             continue
         if token["close"]:
-            if any(name == tag for name, _ in stack):
-                while stack.pop()[0] != tag:
+            if opened[tag]:
+                while leave() != tag:
                     pass
         elif tag not in VOID:
             ended = SELF_CLOSING.get(tag, set()) | ({"p"} if tag in ENDS_PARAGRAPH else set())
-            if stack and stack[-1][0] in ended:
-                stack.pop()
-            stack.append((tag, element_names(tag, token["attrs"])))
+            if stack and stack[-1].tag in ended:
+                leave()
+            stack.append(Element(tag, element_names(tag, token["attrs"]), stack[-1] if stack else None))
+            opened[tag] += 1
         cut()
     add(page[at:])
     cut()
@@ -99,16 +139,12 @@ def page_blocks(page: str | None) -> list[Block]:
     return [block for block in blocks if block.text]
 
 
-@lru_cache(maxsize=50_000)
-def path_columns(path: tuple[str, ...]) -> np.ndarray:
-    return np.unique([zlib.crc32(name.encode()) % PATH_SIZE for name in path if name not in ("html", "body")]).astype(int)
-
-
 def block_features(blocks: list[Block]) -> np.ndarray:
     """One row per block: hashed path names, hashed words, and length, link share and punctuation."""
     rows = np.zeros((len(blocks), FEATURES), dtype=np.float32)
     for row, block in zip(rows, blocks, strict=True):
-        row[path_columns(block.path)] = 1
+        if block.element:
+            row[list(block.element.columns)] = 1
         words = block.text.lower().split(" ")
         counts = np.bincount([zlib.crc32(w.encode("utf-8", "replace")) % WORD_SIZE for w in words], minlength=WORD_SIZE)
         row[PATH_SIZE : PATH_SIZE + WORD_SIZE] = counts / len(words)

@@ -97,7 +97,7 @@ def labelled_page(texts: list[str], rnd: random.Random) -> tuple[np.ndarray, np.
 
 def trained_labeller(pages: DataFrame, sample: int = SAMPLE_PAGES, layouts: int = LAYOUTS) -> BlockLabeller:
     """A labeller that has learnt from the texts of at most ``sample`` pages."""
-    rows = pages.select("html").filter("html IS NOT NULL").limit(sample).collect()
+    rows = pages.select("html").filter("html IS NOT NULL").orderBy(F.xxhash64("html")).limit(sample).collect()
     texts = [block.text for row in rows for block in page_blocks(row[0])] or ["text"]
     labeller, rnd = BlockLabeller(FEATURES), random.Random(1)
     labeller.fit([labelled_page(texts, rnd) for _ in range(layouts)])
