@@ -1,10 +1,11 @@
 """Token ids of whole texts, by a public tokenizer file.
 
 The ids are those of the ``tokenizers`` library. Both kinds of tokenizer used
-here never let a token cross from a character into following white space, so a
-text can be encoded word by word, and since words repeat, most of them are
-looked up in a cache instead of being encoded again. Texts with unusual white
-space are encoded whole.
+here first cut a text into runs of letters, digits, marks or white space, and
+then find the tokens of each run. Most of the library's time goes into the
+cutting, so texts of plain characters are cut here, and each new run is given to
+the library's model. Runs repeat, so their ids are looked up in a cache. Texts
+with unusual characters go to the library whole.
 """
 
 from __future__ import annotations
@@ -13,62 +14,80 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import cache
-from itertools import batched
+from functools import cache, lru_cache
 
 from tokenizers import Tokenizer
 
-# Blanks other than a space or a line feed, and such blanks beside each other.
-ODD_BLANK = re.compile(r"[\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-DOUBLE_BLANKS = ("  ", "\n\n", " \n", "\n ")
+# Characters that neither compose nor become several in lower case: Latin without raised digits
+# and fractions, Cyrillic, Chinese, Japanese, and general punctuation.
+PLAIN = re.compile(
+    "[ \\t\\n\\r!-~\u00a1-\u00b1\u00b4-\u00b8\u00ba\u00bb\u00bf-\u012f\u0131-\u024f\u0400-\u0482\u048a-\u052f"
+    "\u2010-\u2027\u2030-\u205e\u3001-\u3006\u3008-\u3020\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5]*+"
+)
 
-# Marks the first word of a text, which has no space before it.
-FIRST = "\x1f"
+# How a text is cut, for tokenizers that keep white space and for those that mark the ends of words instead.
+SUFFIXES = "'(?:[stmd]|re|ve|ll)"
+SPACED_RUN = re.compile(rf"{SUFFIXES}| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+ENDED_RUN = re.compile(rf"{SUFFIXES}|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
 
-# Cached words per worker process; about 200 bytes each.
-CACHE_WORDS = 1_400_000
+# Byte-level vocabularies write a byte as the character of that number if it is visible, and the others from 256 on.
+VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_SYMBOLS = [chr(b if b in VISIBLE else 256 + sum(x not in VISIBLE for x in range(b))) for b in range(256)]
 
-# Texts whose new words go to the library together.
-GROUP_TEXTS = 200
+# Texts on which cutting here has to agree with the library, or it is left to the library.
+PROBES = ["Don't 12 x's\nA-b", "É!? _9", " (a) 'LL"]
+
+# Cached runs in a worker process; about 230 bytes each.
+CACHE_RUNS = 200_000
+
+# A longer text is encoded in parts of about this many characters, cut before a word.
+PART_CHARS = 1_000_000
+WORD_START = re.compile(r"(?<=\S) (?=\w)")
 
 
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as bytes."""
 
-    def __init__(self, path: str, cache_words: int = CACHE_WORDS):
+    def __init__(self, path: str, cache_runs: int = CACHE_RUNS, part_chars: int = PART_CHARS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a process per core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.room = cache_words
-        self.words: dict[str, bytes] = {}
+        model, self.part_chars = self.tokenizer.model, part_chars
+        self.ended = bool(model.end_of_word_suffix)
+
+        @lru_cache(maxsize=cache_runs)
+        def run_ids(run: str) -> bytes:
+            symbols = "".join(map(BYTE_SYMBOLS.__getitem__, run.encode()))
+            return array("I", [token.id for token in model.tokenize(symbols)]).tobytes()
+
+        self.run_ids = run_ids
+        self.cuts = all(self.ids_by_runs(text) == self.library_ids(text) for text in PROBES)
+
+    def library_ids(self, text: str) -> bytes:
+        """The ids of a text, straight from the library."""
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def ids_by_runs(self, text: str) -> bytes:
+        """The ids of a text of plain characters."""
+        runs = ENDED_RUN.findall(text.lower()) if self.ended else SPACED_RUN.findall(text)
+        return b"".join(map(self.run_ids, runs))
 
-    def library_ids(self, texts: list[str]) -> list[bytes]:
-        """The ids of whole texts, straight from the library."""
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", one.ids).tobytes() for one in found]
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a text; none for NULL or an empty text."""
+        return b"".join(
+            self.ids_by_runs(part) if self.cuts and PLAIN.fullmatch(part) else self.library_ids(part)
+            for part in self._parts(text or "")
+        )
 
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """The ids of each text; none for NULL or an empty text."""
-        for group in batched(texts, GROUP_TEXTS):
-            split = [self._words(text or "") for text in group]
-            new = list(set().union(*(words for words in split if words)).difference(self.words))
-            whole = [word[1:] if word.startswith(FIRST) else " " + word for word in new]
-            self.words.update(zip(new, self.library_ids(whole), strict=True))
-            ids_of = self.words.__getitem__
-            for text, words in zip(group, split, strict=True):
-                yield self.library_ids([text or ""])[0] if words is None else b"".join(map(ids_of, words))
-            # The first words met are the most frequent, so a full cache forgets the newest.
-            if len(self.words) > self.room:
-                for word in new:
-                    del self.words[word]
-
-    def _words(self, text: str) -> list[str] | None:
-        """The words between spaces, or nothing if the text has to be encoded whole."""
-        if any(pair in text for pair in DOUBLE_BLANKS) or ODD_BLANK.search(text):
-            return None
-        words = text.split(" ")
-        words[0] = FIRST + words[0]
-        return words
+        return map(self.encode, texts)
+
+    def _parts(self, text: str) -> Iterator[str]:
+        at = 0
+        while len(text) - at > self.part_chars and (cut := WORD_START.search(text, at + self.part_chars)):
+            yield text[at : cut.start()]
+            at = cut.start()
+        yield text[at:]
 
 
 @cache

@@ -3,27 +3,40 @@
 from __future__ import annotations
 
 import random
+import re
+import unicodedata
 import zlib
 
 import numpy as np
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from shelfline.llm import token_files
-from shelfline.llm.tokens import TextEncoder, tokenizer_file
+from shelfline.llm.tokens import PLAIN, TextEncoder, tokenizer_file
 
 SCHEMA = "doc_id long, text string, part string, first string"
 PIECES = ["a", "Bee", "é", "'", "s", "'s", "re", " ", "  ", "\n", "\n\n", "\t", "1", "23", ".", "...", "ß", "α", "́"]
-PIECES += ["\x1c", "　", "<|endoftext|>", "😀", "_", "×"]
+PIECES += ["\x1c", "　", "<|endoftext|>", "😀", "_", "×", "İ", "ſ", "\u0307", "Ll", "²", "ª", "中"]
 
 
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.sampled_from(PIECES), max_size=12).map("".join))
-def test_cached_words_give_the_ids_of_the_library(text):
+def test_cached_runs_give_the_ids_of_the_library(text):
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
-        encoder = ENCODERS.setdefault(name, TextEncoder(tokenizer_file(name), cache_words=50))
-        assert list(encoder.encode_all([text, None])) == [*encoder.library_ids([text]), b""]
+        if name not in ENCODERS:
+            ENCODERS[name] = TextEncoder(tokenizer_file(name), cache_runs=20, part_chars=6)
+        encoder = ENCODERS[name]
+        assert encoder.cuts
+        assert list(encoder.encode_all([text, None])) == [encoder.library_ids(text), b""]
+
+
+def test_plain_characters_are_classed_as_by_the_library():
+    for char in filter(PLAIN.fullmatch, map(chr, range(0x10000))):
+        kind = regex.match(r"(\p{L})|(\p{N})|(\s)|.", char).lastindex
+        assert re.match(r"([^\W\d_])|(\d)|(\s)|.", char).lastindex == kind, hex(ord(char))
+        assert unicodedata.normalize("NFC", char) == char and len(char.lower()) == 1
 
 
 ENCODERS: dict[str, TextEncoder] = {}
