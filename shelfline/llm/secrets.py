@@ -40,7 +40,8 @@ DICTIONARY = (
 ).split()
 # How the keys of well-known services start.
 KEY_PREFIXES = "AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_(?:live|test)_|npm_|hf_"
-CREDENTIAL_WORDS = "token|secret|passw|api.?key|apikey|auth|bearer|credential|private.?key|access.?key|client.?key|pwd"
+# A longer word of another meaning, such as "author", is not one of them.
+CREDENTIAL_WORDS = "token(?!i[sz])|secret(?!ar)|passw|api.?key|apikey|auth(?!or(?!i[sz]a)|ent(?!ica))|bearer|credential|private.?key|access.?key|client.?key|pwd"
 HARMLESS_WORDS = "commit|revision|sha-?[0-9]*|md5|checksum|digest|etag|uuid|guid|build|order|invoice|hash|parent|tracking"
 TEST_PATHS = "test|example|sample|fixture|mock|doc"
 
@@ -55,6 +56,11 @@ LONG = r"(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"
 CANDIDATE = rf"{ASSIGNED}|(?<![A-Za-z0-9+/_-])(?:{LONG}|(?:{KEY_PREFIXES})[A-Za-z0-9+/_-]{{12,}}+)"
 
 MAX_FINDINGS = 20_000
+
+# What strings are planted behind as well, so that a forest can be trained without any usable document.
+FIXED_TEXTS = 40
+FIXED_TEXT = "The words around a finding matter as much as the finding itself, as most long strings are harmless"
+
 TREES, DEPTH = 20, 7
 
 
@@ -99,11 +105,12 @@ def trained_forest(findings: DataFrame, max_findings: int = MAX_FINDINGS) -> Pip
         featuresCol="features", labelCol="label", numTrees=TREES, maxDepth=DEPTH, seed=7, featureSubsetStrategy="sqrt"
     )
     stages = [VectorAssembler(inputCols=names, outputCol="features"), forest]
-    return Pipeline(stages=stages).fit(with_features(findings.limit(max_findings)))
+    # The copy leaves the training summary behind, which holds the session and cannot go to executors.
+    return Pipeline(stages=stages).fit(with_features(findings.limit(max_findings))).copy()
 
 
 def planted_findings(docs: DataFrame, texts: int = 500) -> DataFrame:
-    """Labelled findings made by planting known strings behind words of at most ``texts`` documents.
+    """Labelled findings made by planting known strings behind words of at most ``texts`` documents and of a fixed text.
 
     True ones are digests, random keys and short passwords assigned to a
     credential's name, and keys of known services; false ones are the same kinds
@@ -152,12 +159,16 @@ def planted_findings(docs: DataFrame, texts: int = 500) -> DataFrame:
         (F.concat(word, other, F.lit("documentation"), number), F.lit(""), 0),
         (kind, before, 0),
         (F.concat(pick("owner", ["self.", "settings.", "get_", "the", "user_"]), word), before, 0),
+        (password, pick("person", ["author=", "author: ", "authority = ", "secretary: "]), 0),
         (F.concat(F.lit("npm_config_"), word, F.lit("_"), other), alone, 0),
     ]
     found = F.array(
         *(F.struct(v.alias("value"), F.lower(F.concat("tail", F.lit(" "), c)).alias("context"), F.lit(y).alias("label")) for v, c, y in rows)
     )
-    sample = docs.select("doc_id", "text", F.col("source").alias("path")).filter("length(text) > 40").limit(texts)
+    usable = docs.select(F.col("doc_id").cast("string"), "text", F.col("source").cast("string").alias("path"))
+    sample = usable.filter("length(text) > 40").orderBy(F.xxhash64("text"), "doc_id").limit(texts)
+    fixed = docs.sparkSession.range(FIXED_TEXTS).select(F.concat(F.lit("fixed-"), "id"), F.lit(FIXED_TEXT), F.lit("text"))
+    sample = sample.union(fixed)
     split = sample.select("doc_id", "path", F.right("text", F.lit(30)).alias("tail"), F.split(F.substring("text", 1, 200), r"\s+").alias("words"))
     return split.select("path", F.inline(found))
 
