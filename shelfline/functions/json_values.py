@@ -73,16 +73,18 @@ def member(obj: Column, key: str) -> Column:
 
 
 def json_array_size(text: Column) -> Column:
-    """Number of elements of a JSON array document, without building it; NULL for any other text.
+    """Number of elements of a JSON array document; NULL for any other text.
 
-    The counter stops at the end of the first value, so the text is also read
-    inside an array, where it must be the only element, and inside an object,
-    where it must leave exactly one key. Text after the array breaks one of
-    the two. The size of the document does not matter.
+    The whole text is read once, strictly: no single quotes, no raw control
+    characters inside strings. As a reader stops at the end of the first value,
+    the text is put into an object in front of its own hash, which is only found
+    there if the text is exactly one value.
     """
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    closed = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))) == F.array(F.lit("v"))
-    return F.when(alone & closed, F.json_array_length(text))
+    mark = F.xxhash64(text)
+    wrapped = F.concat(F.lit('{"v":['), text, F.lit('],"mark":'), mark.cast("string"), F.lit("}"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    read = F.from_json(wrapped, "v array<array<string>>, mark bigint", strict)
+    return F.when((read["mark"] == mark) & (F.size(read["v"]) == 1) & read["v"][0].isNotNull(), F.size(read["v"][0]))
 
 
 def json_array(text: Column) -> Column:

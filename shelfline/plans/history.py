@@ -97,15 +97,17 @@ def film_peak_demand(rentals: DataFrame, inventory: DataFrame) -> DataFrame:
     )
 
 
-def lost_sales_estimate(lines: DataFrame, records: DataFrame) -> DataFrame:
+def lost_sales_estimate(versions: DataFrame, records: DataFrame) -> DataFrame:
     """Sales on stock-out days against what the other days of the period let expect, per product and store.
 
-    ``lines`` holds each order line once. The period runs from the first to the
-    last order date; a stock-out day is a valid date inside a feed record.
+    ``versions`` holds the order lines with all their versions, of which the
+    latest counts. The period runs from the first to the last order date of any
+    version; a stock-out day is a valid date inside a feed record.
     """
     keys = ["product_id", "store_id"]
-    dated = lines.withColumn("day", utc_date("order_ts"))
-    period = dated.agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    day = utc_date("order_ts")
+    dated = latest_order_lines(versions).withColumn("day", day)
+    period = versions.agg(F.min(day).alias("first"), F.max(day).alias("last"))
     first, last = period.first() or (None, None)
     sold = dated.filter("quantity > 0 AND unit_price IS NOT NULL").dropna(subset=keys)
     daily = sold.groupBy(*keys, "day").agg(exact_total(money_product("quantity", "unit_price")).alias("sales"))
@@ -156,7 +158,7 @@ def run_lost_sales_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales lost to stock-outs per product and store; from the source tables in ``source_dir``."""
     src = SourceTables(spark, source_dir)
     columns = ["product_id", "store_id", "quantity", "unit_price", "order_ts"]
-    return lost_sales_estimate(latest_order_lines(src.distinct_versions("orders", *columns)), feed_records(src.replies()))
+    return lost_sales_estimate(src.distinct_versions("orders", *columns), feed_records(src.replies()))
 
 
 # --- results stated in SQL ----------------------------------------------------------

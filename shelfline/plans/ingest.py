@@ -154,11 +154,11 @@ def feed_to_bronze(
     in_range = replies.filter(F.col("request_date").between(start, end))
     # One row per requested day: bounded by the length of the range.
     rows = feed.outcomes(in_range, start, end).collect()
-    landed = feed.landed_replies(in_range).select(
-        F.col("request_date").try_cast("date").alias("run_date"), F.col("body").alias("value")
-    )
-    store.write_days(landed.select("value", "run_date"), BRONZE, FEED_TABLE, fmt="text")
     out = store.spark.createDataFrame(rows, "request_date STRING, outcome STRING, reply_id BIGINT, records BIGINT")
+    # The bodies were read to classify the replies; the landed ones are now found by their id.
+    landed = in_range.join(out.filter(F.col("outcome") == feed.LANDED), ["request_date", "reply_id"], "left_semi")
+    bodies = landed.groupBy("request_date").agg(F.max_by("body", "fetched_at").alias("value"))
+    store.write_days(bodies.select("value", F.col("request_date").cast("date").alias("run_date")), BRONZE, FEED_TABLE, fmt="text")
     failed = {r["request_date"]: r["outcome"] for r in rows if r["outcome"] != feed.LANDED}
     if failed and not allow_empty:
         raise FeedNotLanded(failed)
@@ -362,13 +362,15 @@ def run_orders_validation_gate(spark: SparkSession, source_dir: str, run_date: s
     return quality.violation_counts(distinct, rules)
 
 
-def run_feed_to_bronze(spark: SparkSession, source_dir: str, start: str = FEED_START, end: str = FEED_END) -> DataFrame:
+def run_feed_to_bronze(
+    spark: SparkSession, source_dir: str, start: str = FEED_START, end: str = FEED_END, allow_empty: bool = True
+) -> DataFrame:
     """Per requested day, the outcome of the feed and the landed reply.
 
-    Reads the source tables in ``source_dir``.
+    Reads the source tables in ``source_dir``. Unless ``allow_empty``, a day that is not landed is an error.
     """
     store = SnapshotStore(spark, work_area(spark, "lake"))
-    return feed_to_bronze(SourceTables(spark, source_dir).replies(), store, start, end, allow_empty=True)
+    return feed_to_bronze(SourceTables(spark, source_dir).replies(), store, start, end, allow_empty)
 
 
 def run_feed_to_silver(spark: SparkSession, source_dir: str) -> DataFrame:

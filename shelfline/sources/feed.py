@@ -67,7 +67,7 @@ def classify(replies: DataFrame) -> DataFrame:
     ``kind`` is ``landed`` for a landable reply, ``empty`` for a 200 with an
     empty array, ``bad_body`` for a 200 whose body is not a JSON array, and
     ``http_error`` for any other status. The elements are counted but not
-    built; only landed replies are parsed into records.
+    typed; only landed replies are parsed into records.
     """
     ok = F.col("http_status") == 200
     return replies.withColumn("records", json_array_size(F.col("body")).cast("bigint")).withColumn(
@@ -138,7 +138,7 @@ def outcomes(replies: DataFrame, start: str, end: str) -> DataFrame:
         .otherwise(F.lit(NO_REPLY))
     )
     return days.join(per_day, "request_date", "left").select(
-        "request_date", outcome.alias("outcome"), "landed.reply_id", "landed.records"
+        "request_date", outcome.alias("outcome"), "landed.*"
     )
 
 

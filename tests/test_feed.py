@@ -88,11 +88,13 @@ def test_only_whole_json_arrays_are_landed(spark):
         '[1]}, "w": [2]': "bad_body",
         '"text"': "bad_body",
         "": "bad_body",
+        "[{'product_id': 1}]": "bad_body",
+        '[{"comment": "two\nlines"}]': "bad_body",
     }
     at = dt.datetime(2026, 5, 2, tzinfo=UTC)
     rows = [(i, f"2026-05-{i + 1:02}", at, 200, body) for i, body in enumerate(bodies)]
     replies = replies_df(spark, rows)
-    got = {r["request_date"]: r["outcome"] for r in feed.outcomes(replies, "2026-05-01", "2026-05-10").collect()}
+    got = {r["request_date"]: r["outcome"] for r in feed.outcomes(replies, "2026-05-01", "2026-05-12").collect()}
     assert got == {f"2026-05-{i + 1:02}": outcome for i, outcome in enumerate(bodies.values())}
     records = {r["run_date"].day: r["product_id"] for r in feed.feed_records(replies).collect()}
     assert records == {1: 2, 2: None, 3: 1}

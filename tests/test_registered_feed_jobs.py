@@ -47,3 +47,8 @@ def test_outcomes_and_profile(spark, exports):
     outcomes = feed.outcomes(replies, ingest.FEED_START, ingest.FEED_END)
     assert same_rows(rows_of(ingest.run_feed_to_bronze(spark, exports)), rows_of(outcomes))
     assert same_rows(rows_of(ingest.run_feed_field_profile(spark, exports)), rows_of(feed.field_profile(replies)))
+
+
+def test_days_without_a_reply_are_an_error_if_empty_ones_are_not_allowed(spark, exports):
+    with pytest.raises(ingest.FeedNotLanded):
+        ingest.run_feed_to_bronze(spark, exports, allow_empty=False)
