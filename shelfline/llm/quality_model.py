@@ -4,8 +4,8 @@ The model is a linear support vector machine over naive Bayes features. A text i
 seen as the set of its byte n-grams, hashed to buckets. Each one present is
 scaled by the logarithm of how much more often it occurs in good texts than in
 poor ones; these ratios come from all labelled texts. A hinge loss is then
-minimised by dual coordinate descent, over at most ``max_examples`` labelled
-texts. A logistic curve fitted to margins of texts that the model had not seen
+minimised by dual coordinate descent, over a sample of about ``max_examples``
+labelled texts, drawn by a hash of their id. A logistic curve fitted to margins of texts that the model had not seen
 turns margins into probabilities.
 
 Results by case: a NULL text is scored as an empty one, which has no n-grams and
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.tables import documents, kept
+from shelfline.llm.tables import documents
 
 LENGTHS = (1, 2, 3, 4)
 BUCKET_BITS = 18
@@ -36,7 +37,7 @@ HASH_BASE, HASH_MIX = np.uint32(0x01000193), np.uint32(0x9E3779B1)
 # A longer text is hashed in parts of this many bytes.
 PART_BYTES = 1 << 20
 
-MAX_EXAMPLES = 8000
+MAX_EXAMPLES = 6000
 EPOCHS, COST = 12, 1.0
 
 # From this probability on a text counts as good.
@@ -108,30 +109,33 @@ def logistic_curve(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]
 
 
 def trained_model(texts: DataFrame, max_examples: int = MAX_EXAMPLES) -> QualityModel:
-    """A model fitted to ``texts`` (``text``, ``good`` 0 or 1)."""
-
-    @F.pandas_udf("binary")
-    def packed(values: pd.Series) -> pd.Series:
-        return pd.Series([buckets(text).tobytes() for text in values])
+    """A model fitted to ``texts`` (``doc_id``, ``text``, ``good`` 0 or 1), which are read twice."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, BUCKETS), dtype=np.int64)
+        counts = np.zeros((2, BUCKETS + 1), dtype=np.int64)
         for batch in batches:
-            for good, present in zip(*batch.columns, strict=True):
-                counts[good.as_py()][np.frombuffer(present.as_py(), dtype=np.int32)] += 1
+            for good, text in zip(*batch.columns, strict=True):
+                counts[good.as_py()][buckets(text.as_py())] += 1
+                counts[good.as_py()][BUCKETS] += 1  # the texts themselves
         met = np.flatnonzero(counts.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in (met, counts[0][met], counts[1][met])], ["bucket", "poor", "good"])
 
-    rows = texts.filter("good IS NOT NULL").select(F.col("good").cast("int"), packed("text").alias("present"))
-    examples = kept(rows)
+    @F.pandas_udf("binary")
+    def packed(values: pd.Series) -> pd.Series:
+        return pd.Series([buckets(text).tobytes() for text in values])
+
+    rows = texts.filter("good IS NOT NULL").select("doc_id", "text", F.col("good").cast("int"))
     # One row per bucket at most.
-    found = examples.mapInArrow(counted, "bucket bigint, poor bigint, good bigint")
+    found = rows.select("good", "text").mapInArrow(counted, "bucket bigint, poor bigint, good bigint")
     totals = found.groupBy("bucket").agg(F.sum("poor").alias("poor"), F.sum("good").alias("good")).toArrow()
-    counts = np.ones((2, BUCKETS))
+    counts = np.zeros((2, BUCKETS + 1))
     for row, name in zip(counts, ("poor", "good"), strict=True):
-        row[totals["bucket"].to_numpy()] += totals[name].to_numpy()
+        row[totals["bucket"].to_numpy()] = totals[name].to_numpy()
+    number, counts = counts[:, -1].sum(), counts[:, :-1] + 1
     ratios = np.log(counts[1] / counts[1].sum() / (counts[0] / counts[0].sum())).astype(np.float32)
-    sample = examples.orderBy(F.xxhash64("present", "good"), "good").limit(max_examples).toArrow()
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < (1 << 20) * max_examples / max(number, 1)
+    sample = rows.filter(drawn).select("doc_id", "good", packed("text").alias("present")).limit(2 * max_examples)
+    sample = sample.toArrow().sort_by([("doc_id", "ascending"), ("good", "ascending")])
     good = sample["good"].to_numpy().astype(bool)
     present = [np.frombuffer(one.as_py(), dtype=np.int32) for one in sample["present"]]
     if good.all() or not good.any():
@@ -147,6 +151,18 @@ def trained_model(texts: DataFrame, max_examples: int = MAX_EXAMPLES) -> Quality
     return model
 
 
+@contextmanager
+def filtered_joins(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop rows without a partner by a Bloom filter before a shuffle join, whatever the size of the table."""
+    key = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "0")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def scored(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``(doc_id, score)`` of every document: how likely its text is good."""
 
@@ -167,7 +183,8 @@ def run_quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = documents(spark, source_dir)
     labels = spark.read.parquet(f"{source_dir.rstrip('/')}/labels.parquet")
     known = labels.filter(~in_held_out_part()).select("doc_id", F.col("quality").alias("good"))
-    model = trained_model(docs.select("doc_id", "text").join(known, "doc_id"))
+    with filtered_joins(spark):  # most documents have no label, so their texts need not be shuffled
+        model = trained_model(docs.select("doc_id", "text").join(known, "doc_id"))
     rows = scored(docs, model)
     predicted = (F.col("score") >= GOOD).cast("int")
     return rows.select("doc_id", in_held_out_part().alias("held_out"), "score", predicted.alias("predicted"))
