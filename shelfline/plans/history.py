@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.columns import exact_total, iso_date, money_product, utc_date
+from shelfline.operators.skew import left_join_spread
 from shelfline.plans.current import latest_order_lines
 from shelfline.sources.feed import feed_records, landed_replies
 from shelfline.sources.tables import SourceTables
@@ -37,6 +38,19 @@ def client_history(clients: DataFrame) -> DataFrame:
     )
 
 
+def orders_with_client_history(orders: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each order line with the client's name and area at the time of the order.
+
+    ``periods`` comes from :func:`client_history`. An order from before the first
+    period of its client takes that one; lines without a known client have NULLs.
+    """
+    first = F.row_number().over(Window.partitionBy("client_id").orderBy("valid_from")) == 1
+    since = F.when(~first, F.col("valid_from"))
+    spans = periods.select("client_id", "client_name", "location_area_id", since.alias("since"), F.col("valid_to").alias("until"))
+    holds = F.expr("(since IS NULL OR order_ts >= since) AND (until IS NULL OR order_ts < until)")
+    return left_join_spread(orders, spans, "client_id", holds).select(*orders.columns, "client_name", "location_area_id")
+
+
 def stockout_episodes(records: DataFrame, feed_days: DataFrame) -> DataFrame:
     """Longest runs of successive feed days on which a product was out at a store.
 
@@ -141,6 +155,13 @@ def run_client_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return client_history(src.distinct_versions("clients", "fullname", "location_area_id"))
 
 
+def run_orders_with_client_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines with the client as of the order; from the source tables in ``source_dir``."""
+    src = SourceTables(spark, source_dir)
+    periods = client_history(src.distinct_versions("clients", "fullname", "location_area_id"))
+    return orders_with_client_history(src.retail("orders").distinct(), periods)
+
+
 def run_stockout_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
     """When each product ran out at a store, and when it was back; from the feed in ``source_dir``."""
     replies = SourceTables(spark, source_dir).replies()
@@ -172,6 +193,16 @@ p AS (SELECT *, lead(updated_at) OVER (PARTITION BY id ORDER BY updated_at) AS v
 SELECT id, fullname, location_area_id, updated_at, valid_to, valid_to IS NULL FROM p
 """
 
+ORDERS_WITH_CLIENT_HISTORY_SQL = f"""
+WITH p AS ({CLIENT_HISTORY_SQL}),
+h AS (SELECT id, fullname, location_area_id, valid_to,
+             CASE WHEN lag(updated_at) OVER (PARTITION BY id ORDER BY updated_at) IS NOT NULL THEN updated_at END AS since
+      FROM p)
+SELECT o.*, h.fullname, h.location_area_id FROM (SELECT DISTINCT * FROM shop_orders) o
+LEFT JOIN h ON o.client_id = h.id AND (h.since IS NULL OR o.order_ts >= h.since)
+                                  AND (h.valid_to IS NULL OR o.order_ts < h.valid_to)
+"""
+
 FILM_PEAK_DEMAND_SQL = """
 WITH out AS (
     SELECT i.film_id, r.rental_date, r.return_date FROM rental r JOIN inventory i USING (inventory_id)

@@ -362,6 +362,39 @@ def run_orders_validation_gate(spark: SparkSession, source_dir: str, run_date: s
     return quality.violation_counts(distinct, rules)
 
 
+def rental_rules() -> dict[str, dict[str, Column]]:
+    """What the rows of the rental tables must have: the key and times that their database always fills."""
+    filled = {
+        "actor": ["actor_id", "last_update"],
+        "film_actor": ["actor_id", "film_id", "last_update"],
+        "film_category": ["category_id", "last_update"],
+        "inventory": ["inventory_id", "store_id", "last_update"],
+        "rental": ["rental_id", "rental_date", "customer_id", "staff_id"],
+        "payment": ["payment_id", "payment_date", "customer_id"],
+        "category": ["category_id"],
+    }
+    return {table: {f"not_null_{name}": F.col(name).isNotNull() for name in names} for table, names in filled.items()}
+
+
+def land_and_load_tables(
+    tables: Mapping[str, DataFrame], store: SnapshotStore, run_date: str, rules: Mapping[str, Mapping[str, Column]]
+) -> DataFrame:
+    """Land any tables in bronze and load their distinct rows to silver; ``table_name, rows_landed, silver_rows``.
+
+    Columns and types are those of the given tables.
+    """
+    extract_tables(tables, store, run_date)
+    schemas = {name: ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema) for name, df in tables.items()}
+    loaded = load_tables(store, run_date, tuple(tables), rules, schemas=schemas)
+    return loaded.withColumnsRenamed({"rows_in": "rows_landed", "rows_out": "silver_rows"})
+
+
+def run_rental_daily_load(spark: SparkSession, source_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """The rental database's seven tables landed and loaded, so that the film reports can leave it alone."""
+    store = SnapshotStore(spark, work_area(spark, "lake"))
+    return land_and_load_tables(SourceTables(spark, source_dir).rental_tables(), store, run_date, rental_rules())
+
+
 def run_feed_to_bronze(
     spark: SparkSession, source_dir: str, start: str = FEED_START, end: str = FEED_END, allow_empty: bool = True
 ) -> DataFrame:
@@ -432,6 +465,15 @@ ROWS_IN_AND_OUT_PER_TABLE_SQL = "\nUNION ALL\n".join(
     for name, sql in _RETAIL_SQL.items()
 )
 
+_RENTAL_SQL = {
+    name: f"SELECT * FROM {name}" for name in ("actor", "film_actor", "film_category", "inventory", "rental", "payment")
+} | {"category": "SELECT code_id, label FROM lookups WHERE source_table = 'category'"}
+
+RENTAL_ROWS_PER_TABLE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql}) a), (SELECT count(*) FROM (SELECT DISTINCT * FROM ({sql}) b) c)"
+    for name, sql in _RENTAL_SQL.items()
+)
+
 _RULE_SQL = {
     "not_null_order_id": "order_id IS NOT NULL",
     "not_null_product": "product_id IS NOT NULL",

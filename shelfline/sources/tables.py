@@ -49,6 +49,9 @@ RETAIL_TABLES: tuple[str, ...] = (
     "departments",
 )
 
+# The tables of the rental database; ``category`` is a code table.
+RENTAL_TABLES: tuple[str, ...] = ("actor", "film_actor", "film_category", "inventory", "rental", "payment", "category")
+
 # Column names and types of the order lines, as declared by the source.
 ORDERS_DDL = (
     "order_id BIGINT, line_no INT, client_id BIGINT, store_id BIGINT, product_id BIGINT, "
@@ -138,6 +141,9 @@ class SourceTables:
     def retail_tables(self, names: tuple[str, ...] = RETAIL_TABLES) -> dict[str, DataFrame]:
         return {name: self.retail(name) for name in names}
 
+    def rental_tables(self) -> dict[str, DataFrame]:
+        return {name: self.code_table(name) if name in CODE_TABLES else self.raw(name) for name in RENTAL_TABLES}
+
     def replies(self) -> DataFrame:
         """The replies of the out-of-stock API: recorded ones, unless another feed was given."""
         return self._feed() if self._feed else self.raw("oos_replies")
