@@ -9,6 +9,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.session import stored
 from shelfline.sources.tables import SourceTables
 
 MIN_SUPPORT, MIN_CONFIDENCE = "0.0005", 0.1
@@ -32,20 +33,18 @@ def basket_rules(baskets: DataFrame, min_support: str = MIN_SUPPORT, min_confide
     than a short path in its tree. A rule is a frequent set with one of its products
     as the consequent.
     """
-    stored = baskets.persist()
+    cached = baskets.persist()
     try:
-        count = stored.count()
+        count = cached.count()
         fewest = max(FEWEST_BASKETS, math.ceil(Fraction(min_support) * count))
         # The share lies half a basket below the number, so that rounding cannot change it.
         share = min(1.0, (fewest - 0.5) / count) if count else 1.0
-        partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = int(cached.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         growth = FPGrowth(itemsCol="items", minSupport=share, minConfidence=1.0, numPartitions=partitions)
-        found = growth.fit(stored).freqItemsets
-        # Kept before the baskets go, as everything below reads it several times.
-        sets = found.select(F.array_sort("items").alias("items"), "freq").filter(F.col("freq") >= fewest).persist()
-        sets.count()
+        found = growth.fit(cached).freqItemsets
+        sets = stored(found.select(F.array_sort("items").alias("items"), "freq").filter(F.col("freq") >= fewest), "product-sets")
     finally:
-        stored.unpersist()
+        cached.unpersist()
     rules = sets.filter("size(items) > 1").select(
         F.explode("items").alias("consequent"), "items", F.col("freq").alias("baskets")
     ).withColumn("antecedent", F.array_remove("items", F.col("consequent")))

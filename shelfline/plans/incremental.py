@@ -117,9 +117,8 @@ def run_orders_incremental_load(
 ORDERS_PER_LOAD_DAY_SQL = """
 WITH r AS (SELECT *, CAST(loaded_at AS DATE) AS load_date FROM shop_orders),
 d AS (SELECT DISTINCT * FROM r),
-l AS (SELECT load_date, order_id, line_no, count(*) AS n,
-             row_number() OVER (PARTITION BY order_id, line_no ORDER BY load_date) = 1 AS is_new
-      FROM d GROUP BY ALL),
+g AS (SELECT load_date, order_id, line_no, count(*) AS n FROM d GROUP BY load_date, order_id, line_no),
+l AS (SELECT *, row_number() OVER (PARTITION BY order_id, line_no ORDER BY load_date) = 1 AS is_new FROM g),
 c AS (SELECT load_date, CAST(sum(n) AS BIGINT) AS added, count(*) FILTER (is_new) AS new_lines,
              count(*) FILTER (NOT is_new) AS changed_lines FROM l GROUP BY load_date)
 SELECT load_date, (SELECT count(*) FROM r WHERE r.load_date = c.load_date), added, new_lines, changed_lines FROM c
