@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache, lru_cache
 
 from tokenizers import Tokenizer
@@ -25,10 +25,18 @@ PLAIN = re.compile(
     "\u2010-\u2027\u2030-\u205e\u3001-\u3006\u3008-\u3020\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5]*+"
 )
 
+
+
+def _class(kind: Callable[[str], bool]) -> str:
+    """A character class of the plain characters of a kind; listed ones are matched faster than described ones."""
+    return "[" + "".join(re.escape(char) for char in map(chr, range(0xA000)) if PLAIN.fullmatch(char) and kind(char)) + "]"
+
+
 # How a text is cut, for tokenizers that keep white space and for those that mark the ends of words instead.
+LETTER, MARK = _class(str.isalpha), _class(lambda char: not char.isalnum() and not char.isspace())
 SUFFIXES = "'(?:[stmd]|re|ve|ll)"
-SPACED_RUN = re.compile(rf"{SUFFIXES}| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
-ENDED_RUN = re.compile(rf"{SUFFIXES}|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
+SPACED_RUN = re.compile(rf" ?{LETTER}++|{SUFFIXES}| ?{MARK}++| ?[0-9]++|\s+(?!\S)|\s+")
+ENDED_RUN = re.compile(rf"{LETTER}++|{SUFFIXES}|{MARK}++|[0-9]")
 
 # Byte-level vocabularies write a byte as the character of that number if it is visible, and the others from 256 on.
 VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -57,7 +65,9 @@ class TextEncoder:
 
         @lru_cache(maxsize=cache_runs)
         def run_ids(run: str) -> bytes:
-            symbols = "".join(map(BYTE_SYMBOLS.__getitem__, run.encode()))
+            # Letters are their own symbols, so most runs only have their space replaced.
+            usual = run.replace(" ", BYTE_SYMBOLS[32], 1) if run.isascii() and run[-1] > " " else None
+            symbols = usual or "".join(map(BYTE_SYMBOLS.__getitem__, run.encode()))
             return array("I", [token.id for token in model.tokenize(symbols)]).tobytes()
 
         self.run_ids = run_ids
