@@ -1,6 +1,7 @@
 """Daily sales per store, kept current while order lines arrive.
 
-The stream keeps the latest version of every line as Spark state, one entry per order.
+The stream keeps the latest version of every line as Spark state. An entry holds a block of
+orders with neighbouring ids, because each entry costs a call into Python.
 When lines of an order arrive, only the difference they make to the totals
 leaves the state: a corrected line takes its earlier version out again, also
 from another store or date, and a repeated or outdated row makes no difference.
@@ -26,38 +27,41 @@ from shelfline.functions.columns import money_product, utc_date
 from shelfline.session import remove_folder, work_area
 from shelfline.sources.tables import ORDERS_DDL
 
+# Orders whose ids differ only below this share a state entry, which so stays small.
+BLOCK = 64
+
 # Counts per store and day; ``lines`` tells when nothing is left of a day.
 SUMS = ("orders", "lines", "units", "revenue")
 TOTALS_DDL = "store_id BIGINT, order_date DATE, orders BIGINT, lines BIGINT, units BIGINT, revenue DECIMAL(38,2)"
 
 # Store ids are text here, because pandas would turn a column of numbers with NULLs into floats.
-STATE_DDL = "lines ARRAY<STRUCT<line_no: INT, loaded: BIGINT, store: STRING, day: INT, units: BIGINT, revenue: DECIMAL(38,2)>>"
+STATE_DDL = "lines ARRAY<STRUCT<order_id: BIGINT, line_no: INT, loaded: BIGINT, store: STRING, day: INT, units: BIGINT, revenue: DECIMAL(38,2)>>"
 CHANGE_DDL = "store STRING, day INT, orders BIGINT, lines BIGINT, units BIGINT, revenue DECIMAL(38,2)"
 
 
-def _day_sums(lines: Iterable[tuple]) -> dict[tuple, list]:
-    """What one order adds to each store and day."""
-    sums: dict[tuple, list] = {}
-    for _, _, store, day, units, revenue in lines:
-        cell = sums.setdefault((store, day), [1, 0, 0, 0])
-        cell[1] += 1
-        cell[2] += units
-        cell[3] += revenue
-    return sums
+def _day_sums(lines: Iterable[tuple]) -> dict[tuple, tuple]:
+    """What the lines of some orders add to each store and day."""
+    cells: dict[tuple, list] = {}
+    for order_id, _, _, store, day, units, revenue in lines:
+        cells.setdefault((store, day), []).append((order_id, units, revenue))
+    return {
+        cell: (len({line[0] for line in held}), len(held), sum(line[1] for line in held), sum(line[2] for line in held))
+        for cell, held in cells.items()
+    }
 
 
 def order_changes(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in the arrived lines of one order; give the differences they make per store and day."""
-    latest = {line[0]: tuple(line) for line in state.get[0]} if state.exists else {}
+    """Take in the arrived lines of a block of orders; give the differences they make per store and day."""
+    latest = {tuple(line[:2]): tuple(line) for line in state.get[0]} if state.exists else {}
     before = _day_sums(latest.values())
     for rows in arrived:
         for _, *values in rows.itertuples(index=False, name=None):
             line = tuple(values)
-            if line[0] not in latest or latest[line[0]][1] < line[1]:
-                latest[line[0]] = line
+            if line[:2] not in latest or latest[line[:2]][2] < line[2]:
+                latest[line[:2]] = line
     after = _day_sums(latest.values())
-    state.update(([latest[n] for n in sorted(latest)],))
-    nothing = [0] * len(SUMS)
+    state.update((list(latest.values()),))
+    nothing = (0,) * len(SUMS)
     changes = [
         (*cell, *(new - old for new, old in zip(after.get(cell, nothing), before.get(cell, nothing))))
         for cell in {**before, **after}
@@ -70,6 +74,7 @@ def line_changes(lines: DataFrame) -> DataFrame:
     """Differences to the totals, from a stream of order lines."""
     nothing = F.lit(0).cast("decimal(38,2)")
     prepared = lines.select(
+        F.floor(F.col("order_id") / BLOCK).alias("block"),
         "order_id",
         "line_no",
         F.unix_micros("loaded_at").alias("loaded"),
@@ -78,7 +83,7 @@ def line_changes(lines: DataFrame) -> DataFrame:
         F.coalesce(F.col("quantity").cast("bigint"), F.lit(0)).alias("units"),
         F.coalesce(money_product("quantity", "unit_price").cast("decimal(38,2)"), nothing).alias("revenue"),
     )
-    return prepared.groupBy("order_id").applyInPandasWithState(
+    return prepared.groupBy("block").applyInPandasWithState(
         order_changes, CHANGE_DDL, STATE_DDL, "update", GroupStateTimeout.NoTimeout
     )
 
