@@ -70,6 +70,15 @@ def test_films_follow_the_customers_own_taste(spark):
     assert recommendations.recommended_films(films.limit(0).withColumn("times", F.lit(1))).count() == 0
 
 
+def test_films_for_customers_with_long_ids(spark):
+    """Ids beyond 32 bits, made up for the test, get the lists that short ones get: only films of their own shelf are left."""
+    far = 7_000_000_000
+    rented = [(far * (c + 1), far + f, 1) for c in range(20) for f in range(25) if (c + f) % 5]
+    found = recommendations.recommended_films(spark.createDataFrame(rented, "customer_id long, film_id long, times long")).collect()
+    expected = {(far * (c + 1), far + f) for c in range(20) for f in range(25) if not (c + f) % 5}
+    assert len(found) == len(expected) and {(row.customer_id, row.film_id) for row in found} == expected
+
+
 def test_forecast_keeps_its_error_bound(spark, data_dir):
     con = duckdb_over(f"{data_dir}/sf0.01")
     found = forecast.run_product_demand_forecast(spark, f"{data_dir}/sf0.01").toPandas()
