@@ -50,7 +50,7 @@ class SnapshotStore:
 
     def write_parquet(self, df: DataFrame, layer: str, table: str, run_date) -> str:
         target = self.path(layer, table, run_date)
-        df.write.mode("overwrite").parquet(target)
+        df.write.mode("overwrite").option("compression", "zstd").parquet(target)
         return target
 
     def read_parquet(self, layer: str, table: str, run_date) -> DataFrame:

@@ -112,7 +112,7 @@ class ParquetWarehouse(Warehouse):
     root: str
 
     def replace(self, name: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root.rstrip('/')}/{name}")
+        df.write.mode("overwrite").option("compression", "zstd").parquet(f"{self.root.rstrip('/')}/{name}")
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.parquet(f"{self.root.rstrip('/')}/{name}")

@@ -15,7 +15,8 @@ empty string and a NULL look the same. The options below keep every value:
 A ``multiLine`` file cannot be split between tasks, so the reader's
 parallelism is the number of part files. The writer caps each part file at
 :data:`MAX_ROWS_PER_FILE` rows, so even a very large write task leaves files
-that many read tasks can share.
+that many read tasks can share. As no file has to be split, all are compressed:
+order lines take several times more space as text than in the source.
 """
 
 from __future__ import annotations
@@ -48,6 +49,8 @@ WRITE_OPTIONS = {
     "encoding": "UTF-8",
     "lineSep": "\n",
     "maxRecordsPerFile": str(MAX_ROWS_PER_FILE),
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
 }
 
 READ_OPTIONS = {

@@ -40,6 +40,19 @@ def test_csv_snapshot_is_lossless(spark, scratch):
     assert same_rows(rows_of(back), rows_of(orders))
 
 
+def test_snapshots_take_little_space(spark, data_dir, scratch):
+    def size(path):
+        return sum(os.path.getsize(f"{path}/{name}") for name in os.listdir(path) if name.startswith("part-"))
+
+    store, orders = SnapshotStore(spark, scratch), spark.read.parquet(f"{data_dir}/sf0.01/shop_orders.parquet")
+    path = store.path(BRONZE, "orders", "2026-01-02")
+    store.write_csv(orders, BRONZE, "orders", "2026-01-02")
+    text = sum(len(row.value.encode()) + 1 for row in spark.read.text(path).collect())
+    assert size(path) < text / 2
+    orders.write.option("compression", "snappy").parquet(f"{scratch}/plain")
+    assert size(store.write_parquet(orders, SILVER, "orders", "2026-01-02")) < 0.9 * size(f"{scratch}/plain")
+
+
 def test_orders_to_bronze_round_trips_the_source(spark, data_dir):
     src = f"{data_dir}/odd"
     assert same_rows(rows_of(ingest.run_orders_to_bronze(spark, src)), rows_of(SourceTables(spark, src).raw("shop_orders")))
